@@ -10,7 +10,7 @@ from flowlens.operators import cases as C
 from flowlens.operators import discovery as D
 from flowlens.operators import distributions as X
 from flowlens.operators import events as E
-from flowlens.plans.common import events, flagged_events
+from flowlens.plans.common import PREPARED_EVENTS_SQL, events, flagged_events, mean_sql
 
 # Case filter defaults of the case explorer.
 SPAN_BOUNDS_MIN = (60.0, 43200.0)
@@ -218,3 +218,212 @@ def analysis_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("daily_volume").alias("chart"), "log_id", F.col("day").cast("string").alias("key"), "n",
         F.lit(None).cast("double").alias("value"), F.lit(None).cast("double").alias("value2"))
     return freq.unionByName(hist).unionByName(box).unionByName(daily)
+
+
+# Reference SQL (DuckDB) for the jobs above, as tests of them.
+_CASE_AGG = PREPARED_EVENTS_SQL + """,
+cases AS (
+  SELECT log_id, case_id,
+         (epoch_us(max(end_ts)) - epoch_us(min(start_ts))) / 60000000.0::DOUBLE AS span_min,
+         count(*) AS n,
+         bool_or(coalesce(system_name = '@system@', false)) AS on_system,
+         bool_or(coalesce(user_name = '@user@', false)) AS by_user,
+         max(start_ts) AS last_start, min(end_ts) AS first_end
+  FROM events GROUP BY ALL)
+SELECT log_id, case_id FROM cases WHERE """
+
+
+def _case_agg(system: str, user: str) -> str:
+    return _CASE_AGG.replace("@system@", system).replace("@user@", user)
+
+
+CASES_BY_DURATION_SQL = _case_agg("", "") + "span_min >= 60 AND span_min <= 43200"
+CASES_BY_EVENT_COUNT_SQL = _case_agg("", "") + "n >= 5 AND n <= 12"
+CASES_BY_SYSTEM_SQL = _case_agg("fieldmate", "") + "on_system"
+CASES_BY_USER_SQL = _case_agg("", "u0007") + "by_user"
+CASES_BY_DATE_SQL = _case_agg("", "") + (
+    "last_start >= TIMESTAMP '2024-03-01' AND first_end <= TIMESTAMP '2024-03-31'")
+FILTER_CASES_SQL = _case_agg("caseflow", "u0001") + (
+    "span_min >= 60 AND span_min <= 43200 AND n >= 2 AND n <= 40 AND on_system AND by_user "
+    "AND last_start >= TIMESTAMP '2024-01-01' AND first_end <= TIMESTAMP '2024-12-31'")
+
+CASE_SPANS_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, case_id, min(start_ts) AS first_start, max(end_ts) AS last_end,
+       (epoch_us(max(end_ts)) - epoch_us(min(start_ts))) / 60000000.0::DOUBLE AS span_min,
+       (epoch_us(max(end_ts)) - epoch_us(min(start_ts))) / 1000000.0::DOUBLE AS span_sec,
+       count(*) AS n_rows, count(event) AS n_events
+FROM events GROUP BY ALL"""
+
+CASE_WORK_TIME_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, case_id, coalesce(CAST(sum(duration_us) AS DOUBLE) / 60000000.0::DOUBLE, 0.0) AS work_min,
+       min(start_ts) AS first_start, max(end_ts) AS last_end, count(event) AS n_events
+FROM events GROUP BY ALL"""
+
+CASE_EVENT_COUNTS_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, case_id, count(event) AS n_events FROM events GROUP BY ALL"""
+
+CASE_SUMMARY_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, case_id,
+       (epoch_us(max(end_ts)) - epoch_us(min(start_ts))) / 60000000.0::DOUBLE AS span_min,
+       count(*) AS n_rows, count(DISTINCT event) AS n_labels,
+       list_sort(list_distinct(list(system_name))) AS systems,
+       list_sort(list_distinct(list(user_name))) AS users
+FROM events GROUP BY ALL"""
+
+LIST_CASES_SQL = PREPARED_EVENTS_SQL + """
+SELECT DISTINCT log_id, case_id FROM events"""
+
+FILTER_EVENT_TYPES_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, event_seq, event FROM events
+WHERE event IN ('Zoning Review', 'Site Inspection', 'Review, Senior')"""
+
+FILTER_TEAMS_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, event_seq, team FROM events WHERE team IN ('plan review', 'revenue')"""
+
+FILTER_CASE_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, event_seq, case_id FROM events WHERE case_id = 'PA-000000000'"""
+
+FILTER_START_RANGE_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, event_seq, start_ts FROM events
+WHERE start_ts BETWEEN TIMESTAMP '2023-06-01' AND TIMESTAMP '2023-06-30'"""
+
+DROP_INCOMPLETE_EVENTS_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, event_seq FROM events
+WHERE event IS NOT NULL AND start_ts IS NOT NULL AND end_ts IS NOT NULL"""
+
+_TRIMMED = PREPARED_EVENTS_SQL + """,
+vals AS (SELECT * FROM events WHERE duration_us >= 0),
+thr AS (SELECT log_id, quantile_cont(duration_us, 0.99) AS thr_us FROM vals GROUP BY ALL),
+trimmed AS (SELECT v.* FROM vals v JOIN thr USING (log_id) WHERE v.duration_us <= thr.thr_us)"""
+
+TRIM_DURATIONS_SQL = _TRIMMED + """
+SELECT log_id, event_seq, duration_min FROM trimmed"""
+
+_TRIMMED_STARTS = PREPARED_EVENTS_SQL + """,
+starts AS (SELECT *, epoch_us(start_ts) AS start_us FROM events WHERE start_ts IS NOT NULL),
+q AS (SELECT log_id, quantile_cont(start_us, 0.01) AS lo, quantile_cont(start_us, 0.99) AS hi
+      FROM starts GROUP BY ALL),
+kept AS (SELECT s.* FROM starts s JOIN q USING (log_id) WHERE s.start_us BETWEEN q.lo AND q.hi)"""
+
+TRIM_TIMESTAMPS_SQL = _TRIMMED_STARTS + """
+SELECT log_id, event_seq, start_ts FROM kept"""
+
+FILTERED_ANALYSIS_SQL = PREPARED_EVENTS_SQL + f""",
+kept AS (
+  SELECT * FROM events WHERE team IN ('intake', 'plan review', 'revenue')
+     AND start_ts BETWEEN TIMESTAMP '2024-01-01' AND TIMESTAMP '2024-06-30'),
+seq AS (
+  SELECT *, lead(event_seq) OVER w AS next_seq, lead(event) OVER w AS next_label,
+         lead(start_ts) OVER w AS next_start
+  FROM kept WINDOW w AS (PARTITION BY log_id, case_id ORDER BY start_ts ASC NULLS LAST, event_seq)),
+trans AS (
+  SELECT log_id, event AS source, next_label AS target,
+         epoch_us(next_start) - epoch_us(start_ts) AS transition_us
+  FROM seq WHERE next_seq IS NOT NULL AND event IS NOT NULL AND next_label IS NOT NULL)
+SELECT *, frequency * mean_transition_min AS score FROM (
+  SELECT log_id, source, target, count(*) AS frequency,
+         {mean_sql('transition_us', '60000000.0')} AS mean_transition_min
+  FROM trans GROUP BY ALL)"""
+
+LOG_SUMMARY_SQL = PREPARED_EVENTS_SQL + f""",
+cases AS (
+  SELECT log_id, case_id, count(*) AS n, epoch_us(max(end_ts)) - epoch_us(min(start_ts)) AS span_us
+  FROM events GROUP BY ALL),
+flags AS (
+  SELECT log_id, bool_or(has_user) AS has_user, bool_or(has_system) AS has_system,
+         count(DISTINCT user_name) AS u, count(DISTINCT system_name) AS s
+  FROM events GROUP BY ALL)
+SELECT c.log_id, count(*) AS n_cases,
+       CASE WHEN any_value(f.has_user) THEN any_value(f.u) END AS n_users,
+       CASE WHEN any_value(f.has_system) THEN any_value(f.s) END AS n_systems,
+       sum(n)::BIGINT AS n_events,
+       round({mean_sql('span_us', '60000000.0')}, 2) AS mean_span_min,
+       round(quantile_cont(span_us / 60000000.0::DOUBLE, 0.5), 2) AS median_span_min
+FROM cases c JOIN flags f USING (log_id) GROUP BY c.log_id"""
+
+LOG_KPIS_SQL = PREPARED_EVENTS_SQL + """,
+cases AS (SELECT log_id, case_id, count(*) AS n, coalesce(sum(duration_us), 0) AS work_us
+          FROM events GROUP BY ALL)
+SELECT log_id, count(*) AS n_cases, sum(n)::BIGINT AS n_events,
+       (CAST(sum(work_us) AS DOUBLE) / CAST(count(*) AS DOUBLE)) / 60000000.0::DOUBLE AS mean_work_min
+FROM cases GROUP BY ALL"""
+
+_BY_EVENT = """
+SELECT log_id, event, {cols} FROM events WHERE event IS NOT NULL GROUP BY ALL"""
+_MEAN_MIN = mean_sql("duration_us", "60000000.0")
+
+ACTIVITY_FREQUENCY_SQL = PREPARED_EVENTS_SQL + _BY_EVENT.format(cols="count(*) AS n")
+ACTIVITY_MEAN_DURATION_SQL = PREPARED_EVENTS_SQL + _BY_EVENT.format(cols=f"{_MEAN_MIN} AS mean_min")
+ACTIVITY_DURATION_RANGE_SQL = PREPARED_EVENTS_SQL + _BY_EVENT.format(
+    cols=f"count(*) AS frequency, {_MEAN_MIN} AS mean_min, min(duration_us) / 60000000.0::DOUBLE AS min_min, "
+    "max(duration_us) / 60000000.0::DOUBLE AS max_min")
+ACTIVITY_PERFORMANCE_SQL = PREPARED_EVENTS_SQL + _BY_EVENT.format(
+    cols=f"count(*) AS frequency, {_MEAN_MIN} AS mean_min, "
+    "coalesce(CAST(sum(duration_us) AS DOUBLE) / 60000000.0::DOUBLE, 0.0) AS total_min")
+ACTIVITY_DURATION_STATS_SQL = PREPARED_EVENTS_SQL + _BY_EVENT.format(
+    cols=f"count(duration_us) AS n, {mean_sql('duration_us', '1000000.0')} AS mean_sec, "
+    "quantile_cont(duration_us / 1000000.0::DOUBLE, 0.5) AS median_sec, "
+    "min(duration_us) / 1000000.0::DOUBLE AS min_sec, max(duration_us) / 1000000.0::DOUBLE AS max_sec, "
+    "coalesce(CAST(sum(duration_us) AS DOUBLE) / 1000000.0::DOUBLE, 0.0) AS total_sec")
+ACTIVITY_BOTTLENECKS_SQL = PREPARED_EVENTS_SQL + f"""
+SELECT *, frequency * mean_min AS score FROM (
+  SELECT log_id, event, count(*) AS frequency, {_MEAN_MIN} AS mean_min
+  FROM events WHERE event IS NOT NULL GROUP BY ALL)"""
+
+ACTIVITY_CONTRIBUTION_SQL = PREPARED_EVENTS_SQL + f"""
+SELECT log_id, activity,
+       CAST(sum(duration_us) AS DOUBLE) / 3600000000.0::DOUBLE AS total_hours,
+       {mean_sql('duration_us', '3600000000.0')} AS mean_hours,
+       quantile_cont(duration_us / 3600000000.0::DOUBLE, 0.5) AS median_hours,
+       quantile_cont(duration_us / 3600000000.0::DOUBLE, 0.9) AS p90_hours,
+       count(DISTINCT case_id) AS n_cases
+FROM events WHERE activity IS NOT NULL GROUP BY ALL HAVING count(duration_us) > 0"""
+
+SYSTEM_FREQUENCY_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, system_name, count(*) AS n FROM events WHERE system_name IS NOT NULL GROUP BY ALL"""
+
+SYSTEM_MEAN_DURATION_SQL = PREPARED_EVENTS_SQL + f"""
+SELECT log_id, system_name, {_MEAN_MIN} AS mean_min FROM events
+WHERE system_name IS NOT NULL GROUP BY ALL"""
+
+FILTER_DOMAINS_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, list_sort(list_distinct(list(event))) AS event_types,
+       list_sort(list_distinct(list(team))) AS teams, min(start_ts) AS min_start, max(start_ts) AS max_start
+FROM events GROUP BY ALL"""
+
+DURATION_HISTOGRAM_SQL = _TRIMMED + """,
+rng AS (SELECT log_id, min(duration_min) AS lo, max(duration_min) AS hi FROM trimmed GROUP BY ALL),
+binned AS (
+  SELECT t.log_id, lo, hi,
+         CASE WHEN hi = lo THEN 1
+              ELSE least(CAST(floor((duration_min - lo) / ((hi - lo) / 40.0::DOUBLE)) AS BIGINT) + 1, 40)
+         END AS bin
+  FROM trimmed t JOIN rng USING (log_id))
+SELECT log_id, CAST(bin AS INTEGER) AS bin, lo + (bin - 1) * ((hi - lo) / 40.0::DOUBLE) AS bin_lo,
+       lo + bin * ((hi - lo) / 40.0::DOUBLE) AS bin_hi, count(*) AS n
+FROM binned GROUP BY log_id, bin, lo, hi"""
+
+DURATION_BOX_STATS_SQL = _TRIMMED + """,
+labelled AS (SELECT log_id, event, duration_min AS x FROM trimmed WHERE event IS NOT NULL),
+counted AS (SELECT log_id, event, count(*) AS n FROM labelled GROUP BY log_id, event),
+chosen AS (
+  SELECT log_id, event FROM (
+    SELECT log_id, event, row_number() OVER (PARTITION BY log_id ORDER BY n DESC, event) AS r
+    FROM counted) WHERE r <= 12),
+q AS (
+  SELECT l.log_id, l.event, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+         quantile_cont(x, 0.75) AS q3
+  FROM labelled l JOIN chosen USING (log_id, event) GROUP BY ALL)
+SELECT l.log_id, l.event, count(*) AS n, q1, median, q3,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM labelled l JOIN q USING (log_id, event) GROUP BY l.log_id, l.event, q1, median, q3"""
+
+DAILY_EVENT_VOLUME_SQL = _TRIMMED_STARTS + """,
+counts AS (SELECT log_id, CAST(start_ts AS DATE) AS day, count(*) AS n FROM kept GROUP BY ALL),
+cal AS (
+  SELECT log_id, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT log_id, min(day) AS d0, max(day) AS d1 FROM counts GROUP BY log_id))
+SELECT c.log_id, c.day, coalesce(n, 0) AS n FROM cal c LEFT JOIN counts USING (log_id, day)"""
+

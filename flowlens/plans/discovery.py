@@ -10,7 +10,7 @@ from flowlens.operators import markov as M
 from flowlens.operators.activities import activity_bottlenecks
 from flowlens.operators.sequence import case_sequence, case_variants as variants_of
 from flowlens.operators.truncate import truncate_cases as truncate_op
-from flowlens.plans.common import events
+from flowlens.plans.common import PREPARED_EVENTS_SQL, SEQUENCE_SQL, events, mean_sql
 from flowlens.sources.tables import read_path_choices, read_prefix_cuts
 
 # Process-map defaults: top variants kept and minimum edge frequency.
@@ -150,3 +150,136 @@ def truncate_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     seq = case_sequence(events(spark, tables_dir))
     out = truncate_op(seq, read_prefix_cuts(spark, tables_dir))
     return out.select("log_id", "case_id", "event_seq", "position")
+
+
+# Reference SQL (DuckDB) for the jobs above, as tests of them.
+TRANSITIONS_SQL = SEQUENCE_SQL + """
+SELECT log_id, case_id, event_seq, next_seq, source, target,
+       transition_us / 60000000.0::DOUBLE AS transition_min FROM trans"""
+
+DFG_SQL = SEQUENCE_SQL + """
+SELECT log_id, source, target, count(*) AS frequency FROM trans GROUP BY ALL"""
+
+PATH_PERFORMANCE_SQL = SEQUENCE_SQL + f"""
+SELECT log_id, source, target, count(*) AS frequency,
+       {mean_sql('transition_us', '60000000.0')} AS mean_transition_min
+FROM trans GROUP BY ALL"""
+
+PATH_BOTTLENECKS_SQL = SEQUENCE_SQL + f"""
+SELECT *, frequency * mean_transition_min AS score FROM (
+  SELECT log_id, source, target, count(*) AS frequency,
+         {mean_sql('transition_us', '60000000.0')} AS mean_transition_min
+  FROM trans GROUP BY ALL)"""
+
+BOTTLENECK_REPORT_SQL = SEQUENCE_SQL + f""",
+acts AS (
+  SELECT log_id, event, count(*) AS frequency, {mean_sql('duration_us', '60000000.0')} AS mean_min
+  FROM events WHERE event IS NOT NULL GROUP BY ALL),
+paths AS (
+  SELECT log_id, source, target, count(*) AS frequency,
+         {mean_sql('transition_us', '60000000.0')} AS mean_min
+  FROM trans GROUP BY ALL)
+SELECT 'activity' AS kind, log_id, event AS source, NULL::VARCHAR AS target, frequency, mean_min,
+       frequency * mean_min AS score FROM acts
+UNION ALL
+SELECT 'path', log_id, source, target, frequency, mean_min, frequency * mean_min FROM paths"""
+
+WAITING_TIMES_SQL = SEQUENCE_SQL + """
+SELECT log_id, case_id, event_seq, source, target, wait_us / 1000000.0::DOUBLE AS wait_sec FROM trans"""
+
+PERFORMANCE_DFG_SQL = SEQUENCE_SQL + f"""
+SELECT log_id, source, target, count(*) AS frequency,
+       {mean_sql('wait_us', '1000000.0')} AS mean_wait_sec,
+       quantile_cont(wait_us / 1000000.0::DOUBLE, 0.5) AS median_wait_sec,
+       min(wait_us) / 1000000.0::DOUBLE AS min_wait_sec,
+       max(wait_us) / 1000000.0::DOUBLE AS max_wait_sec
+FROM trans GROUP BY ALL"""
+
+WEIGHTED_BOTTLENECKS_SQL = SEQUENCE_SQL + f"""
+SELECT log_id, source, target, frequency, mean_wait_sec,
+       0.6::DOUBLE * mean_wait_sec + 0.4::DOUBLE * frequency AS score FROM (
+  SELECT log_id, source, target, count(*) AS frequency,
+         {mean_sql('wait_us', '1000000.0')} AS mean_wait_sec
+  FROM trans GROUP BY ALL)"""
+
+EDGES_MIN_FREQUENCY_SQL = SEQUENCE_SQL + """
+SELECT log_id, source, target, count(*) AS frequency FROM trans GROUP BY ALL HAVING count(*) >= 10"""
+
+EDGES_ALLOW_LIST_SQL = SEQUENCE_SQL + """
+SELECT log_id, source, target, count(*) AS frequency FROM trans
+WHERE (source, target) IN (SELECT (source, target) FROM path_choices WHERE list_name = 'odd_labels')
+GROUP BY ALL"""
+
+DFG_NODES_SQL = SEQUENCE_SQL + """,
+edges AS (SELECT log_id, source, target FROM trans GROUP BY ALL HAVING count(*) >= 10)
+SELECT log_id, source AS label FROM edges UNION SELECT log_id, target FROM edges"""
+
+CASE_VARIANTS_SQL = SEQUENCE_SQL + """
+SELECT log_id, case_id, list(event ORDER BY position) AS variant FROM seq GROUP BY ALL"""
+
+_VARIANTS = SEQUENCE_SQL + """,
+variants AS (SELECT log_id, case_id, list(event ORDER BY position) AS variant FROM seq GROUP BY ALL),
+counted AS (SELECT log_id, variant, count(*) AS n_cases FROM variants GROUP BY log_id, variant),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY n_cases DESC, variant ASC) AS rank
+  FROM counted),
+top AS (SELECT * FROM ranked WHERE rank <= 3)"""
+
+TOP_VARIANTS_SQL = _VARIANTS + """
+SELECT log_id, CAST(rank AS INTEGER) AS rank, variant, n_cases FROM top"""
+
+TOP_VARIANT_CASES_SQL = _VARIANTS + """
+SELECT v.log_id, v.case_id, CAST(t.rank AS INTEGER) AS rank
+FROM variants v JOIN top t ON v.log_id = t.log_id AND v.variant = t.variant"""
+
+PROCESS_MAP_SQL = _VARIANTS + """
+SELECT t.log_id, source, target, count(*) AS frequency
+FROM trans t JOIN (SELECT v.log_id, v.case_id FROM variants v JOIN top USING (log_id, variant)) c
+  ON t.log_id = c.log_id AND t.case_id = c.case_id
+GROUP BY ALL HAVING count(*) >= 10"""
+
+START_ACTIVITY_SQL = SEQUENCE_SQL + """,
+firsts AS (
+  SELECT log_id, case_id, arg_min(event, (start_ts IS NULL, start_ts, event_seq)) AS label
+  FROM events WHERE event IS NOT NULL GROUP BY ALL),
+counts AS (SELECT log_id, label, count(*) AS n FROM firsts GROUP BY ALL)
+SELECT log_id, label AS start_activity, n AS n_cases FROM (
+  SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY n DESC, label) AS r FROM counts) WHERE r = 1"""
+
+_CHAIN = SEQUENCE_SQL + """,
+edges AS (SELECT log_id, source, target, count(*) AS frequency FROM trans GROUP BY ALL),
+chain AS (
+  SELECT *, frequency / sum(frequency) OVER (PARTITION BY log_id, source) AS probability FROM edges)"""
+
+TRANSITION_PROBABILITIES_SQL = _CHAIN + """
+SELECT log_id, source, target, frequency, probability FROM chain"""
+
+MARKOV_TOP_NEXT_SQL = _CHAIN + """,
+lasts AS (SELECT log_id, case_id, event AS last_event FROM seq WHERE position = case_len),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY log_id, source ORDER BY probability DESC, target) AS rank
+  FROM chain)
+SELECT l.log_id, l.case_id, l.last_event, CAST(r.rank AS INTEGER) AS rank, r.target AS next_event,
+       r.probability
+FROM lasts l JOIN ranked r ON l.log_id = r.log_id AND l.last_event = r.source WHERE r.rank <= 3"""
+
+CASE_TRACE_SQL = SEQUENCE_SQL + """
+SELECT log_id, case_id, position, event_seq, event, start_ts, end_ts, duration_min FROM seq"""
+
+CASE_TIMELINE_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, case_id,
+       row_number() OVER (PARTITION BY log_id, case_id ORDER BY start_ts ASC NULLS LAST, event_seq)
+         AS position,
+       event, start_ts, end_ts, duration_us / 1000000.0::DOUBLE AS duration_sec
+FROM events WHERE team IN ('intake', 'plan review')"""
+
+TRUNCATE_CASES_SQL = SEQUENCE_SQL + r""",
+cuts AS (
+  SELECT s.log_id, s.case_id, min(least(greatest(c.k, 1), s.case_len)) AS k
+  FROM prefix_cuts c
+  JOIN (SELECT DISTINCT log_id, case_id, case_len FROM seq) s
+    ON s.log_id = c.log_id AND s.case_id = nullif(regexp_replace(c.case_ref, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '')
+  WHERE c.k IS NOT NULL GROUP BY ALL)
+SELECT s.log_id, s.case_id, s.event_seq, s.position
+FROM seq s LEFT JOIN cuts c USING (log_id, case_id)
+WHERE c.k IS NULL OR s.position <= c.k"""

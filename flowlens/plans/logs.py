@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators import prepare as P
-from flowlens.plans.common import events, flagged_events, raw
+from flowlens.plans.common import PREPARED_EVENTS_SQL, events, flagged_events, raw
 
 
 def prepare_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +52,36 @@ def load_log(spark: SparkSession, tables_dir: str, log_id: str | None = None) ->
     uploads, _ = raw(spark, tables_dir)
     chosen = uploads.where(F.col("removed_at").isNull() & (F.col("file_name") == DEFAULT_LOG_FILE))
     return ev.join(chosen.select("log_id"), "log_id", "left_semi")
+
+
+# Reference SQL (DuckDB) for the jobs above, as tests of them.
+
+PREPARE_LOG_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, case_id, event_seq, event, activity, task, system_name, user_name, team,
+       start_ts, end_ts, duration_us, duration_min FROM events"""
+
+PARSE_TIMESTAMPS_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, line_no, start_p AS start_ts, end_p AS end_ts FROM lines"""
+
+DEFAULT_END_TIME_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, line_no, start_p AS start_ts, CASE WHEN has_end THEN end_p ELSE start_p END AS end_ts
+FROM lines"""
+
+NORMALIZE_CASE_ID_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, line_no, case_id FROM lines"""
+
+RESOLVE_COLUMNS_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, line_no, event_label AS event, activity_label AS activity FROM lines"""
+
+EVENT_DURATIONS_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, event_seq, duration_us / 60000000.0::DOUBLE AS duration_min,
+       duration_us / 1000000.0::DOUBLE AS duration_sec FROM events"""
+
+ABSTRACT_ACTIVITY_TASK_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, event_seq, CASE WHEN has_task THEN task ELSE event END AS label FROM events"""
+
+LOAD_LOG_SQL = PREPARED_EVENTS_SQL + """
+SELECT e.log_id, case_id, event_seq, event, activity, task, system_name, user_name, team,
+       start_ts, end_ts, duration_us, duration_min
+FROM events e JOIN live_logs l USING (log_id)
+WHERE l.file_name = 'intake_unmatched_events.csv'"""

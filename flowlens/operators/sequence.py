@@ -149,7 +149,7 @@ def case_sequence(
     """Events with their place in case order.
 
     Adds ``position`` (1-based), ``case_len``, ``case_first_start`` (earliest
-    start of the case), ``next_seq``, ``next_label``, ``next_start_ts`` (null
+    start of the case), ``case_last_end`` (latest end), ``next_seq``, ``next_label``, ``next_start_ts`` (null
     for the last event) and, when ``running_sum`` names a numeric column,
     ``run_sum`` (sum over events 1..position, nulls skipped, 0 if none) and
     ``case_sum`` (sum over the whole case).
@@ -170,6 +170,7 @@ def _sequence_single(events: DataFrame, label_col: str, running_sum: str | None)
         .withColumn("next_start_ts", F.lead("start_ts").over(w))
         .withColumn("case_len", F.count(F.lit(1)).over(whole))
         .withColumn("case_first_start", F.min("start_ts").over(whole))
+        .withColumn("case_last_end", F.max("end_ts").over(whole))
     )
     if running_sum:
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -191,6 +192,7 @@ def _sequence_chunked(events: DataFrame, label_col: str, running_sum: str | None
         F.count(F.lit(1)).alias("c_n"),
         F.min(order_key(label_col)).alias("c_first"),
         F.min("start_ts").alias("c_min_start"),
+        F.max("end_ts").alias("c_max_end"),
     ]
     if running_sum:
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -205,11 +207,12 @@ def _sequence_chunked(events: DataFrame, label_col: str, running_sum: str | None
         .withColumn("c_next", F.lead("c_first").over(wk))
         .withColumn("case_len", F.sum("c_n").over(whole))
         .withColumn("case_first_start", F.min("c_min_start").over(whole))
+        .withColumn("case_last_end", F.max("c_max_end").over(whole))
     )
     if running_sum:
         chunks = chunks.withColumn("c_before", F.sum("c_sum").over(before)) \
                        .withColumn("case_sum", F.coalesce(F.sum("c_sum").over(whole), F.lit(0)))
-    chunks = chunks.drop("c_n", "c_first", "c_min_start", "c_sum")
+    chunks = chunks.drop("c_n", "c_first", "c_min_start", "c_max_end", "c_sum")
     joined = local.join(chunks, keys, "inner")
     last_in_chunk = F.col("l_next_seq").isNull()
     out = (

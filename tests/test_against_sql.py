@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from flowlens.plans import analysis, discovery, logs, whatif
+from flowlens.plans import analysis, discovery, logs, prediction, whatif
 from tests.compare import assert_same
 
 CASES = {
@@ -89,3 +89,21 @@ def test_matches_sql_sf001(spark, sf001, name):
 def test_matches_sql_odd(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd, sql)
+
+
+FEATURE_CASES = {
+    "split_cases": (prediction.split_cases, prediction.SPLIT_CASES_SQL),
+    "next_activity_features": (prediction.next_activity_features, prediction.NEXT_ACTIVITY_FEATURES_SQL),
+    "remaining_work_features": (prediction.remaining_work_features, prediction.REMAINING_WORK_FEATURES_SQL),
+    "remaining_span_features": (prediction.remaining_span_features, prediction.REMAINING_SPAN_FEATURES_SQL),
+    "encode_activities": (prediction.encode_activities, prediction.ENCODE_ACTIVITIES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(FEATURE_CASES))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_features_match_sql(spark, folder, name):
+    from tests.conftest import data_dir
+    d = data_dir(folder)
+    job, sql = FEATURE_CASES[name]
+    assert_same(job(spark, d), d, sql)

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 BLANK_CLASS = "[ \\t\\r\\n]"
 
 
+BLANKS = " \t\r\n"
+
+
 def strip_blank(col: Column) -> Column:
     """Remove leading and trailing spaces, tabs, CR and LF (``trim`` only removes spaces)."""
-    return F.regexp_replace(col, f"^{BLANK_CLASS}+|{BLANK_CLASS}+$", "")
+    return F.btrim(col, F.lit(BLANKS))
 
 
 def strip_blank_or_null(col: Column) -> Column:

@@ -7,9 +7,7 @@ Uploaded times are text.  Three layouts are accepted, after stripping blanks:
 * ``M/d/yyyy H:mm`` (month first).
 
 Anything else, and impossible dates such as 30 February, give null.  Parsing
-is done by extracting the fields with regular expressions and building the
-value with ``try_make_timestamp_ntz``: it never raises under ANSI mode and does
-not depend on the session time zone.
+never raises under ANSI mode and does not depend on the session time zone.
 """
 
 from pyspark.sql import Column
@@ -21,39 +19,18 @@ ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?$
 US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 
 
-def _int_group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-
 def parse_event_time(col: Column) -> Column:
-    """Parse upload time text into ``timestamp_ntz``; unreadable text gives null."""
+    """Parse upload time text into ``timestamp_ntz``; unreadable text gives null.
+
+    The text's shape is checked with a regular expression first; a matching
+    text is then cast, which is exact, zone-free and returns null for
+    impossible dates.  The month-first layout is rewritten into the ISO order
+    before the cast.
+    """
     text = strip_blank(col)
-    frac = F.regexp_extract(text, ISO_PATTERN, 7)
-    seconds = (
-        F.concat(F.regexp_extract(text, ISO_PATTERN, 6), frac)
-        .try_cast("decimal(8,6)")
-    )
-    iso = F.try_make_timestamp_ntz(
-        _int_group(text, ISO_PATTERN, 1),
-        _int_group(text, ISO_PATTERN, 2),
-        _int_group(text, ISO_PATTERN, 3),
-        _int_group(text, ISO_PATTERN, 4),
-        _int_group(text, ISO_PATTERN, 5),
-        seconds,
-    )
-    us = F.try_make_timestamp_ntz(
-        _int_group(text, US_PATTERN, 3),
-        _int_group(text, US_PATTERN, 1),
-        _int_group(text, US_PATTERN, 2),
-        _int_group(text, US_PATTERN, 4),
-        _int_group(text, US_PATTERN, 5),
-        F.lit(0).cast("decimal(8,6)"),
-    )
-    return (
-        F.when(text.rlike(ISO_PATTERN), iso)
-        .when(text.rlike(US_PATTERN), us)
-        .cast("timestamp_ntz")
-    )
+    iso = text.try_cast("timestamp_ntz")
+    us = F.regexp_replace(text, US_PATTERN, "$3-$1-$2 $4:$5:00").try_cast("timestamp_ntz")
+    return F.when(text.rlike(ISO_PATTERN), iso).when(text.rlike(US_PATTERN), us)
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -82,10 +82,9 @@ def activity_contribution(events: DataFrame) -> DataFrame:
 
 
 def activity_bottlenecks(events: DataFrame) -> DataFrame:
-    """Labels scored by frequency x mean minutes, each with its own mean, highest first."""
+    """Labels scored by frequency x mean minutes, each label with its own mean."""
     agg = _by_label(events).agg(F.count(F.lit(1)).alias("frequency"), _mean_min().alias("mean_min"))
-    return agg.withColumn("score", F.col("frequency") * F.col("mean_min")).orderBy(
-        F.col("score").desc_nulls_last(), "log_id", "event")
+    return agg.withColumn("score", F.col("frequency") * F.col("mean_min"))
 
 
 def system_frequency(events: DataFrame) -> DataFrame:

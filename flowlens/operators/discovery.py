@@ -60,10 +60,19 @@ def path_performance(trans: DataFrame) -> DataFrame:
 
 
 def path_bottlenecks(trans: DataFrame) -> DataFrame:
-    """Edges scored by frequency x mean start-to-start minutes, costliest first."""
+    """Edges scored by frequency x mean start-to-start minutes (see ``ranked`` for the order)."""
     perf = path_performance(trans)
-    return perf.withColumn("score", F.col("frequency") * F.col("mean_transition_min")).orderBy(
-        F.col("score").desc_nulls_last(), "log_id", "source", "target")
+    return perf.withColumn("score", F.col("frequency") * F.col("mean_transition_min"))
+
+
+def ranked(scored: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """A scored report in ranking order: highest score first, ties by keys ascending.
+
+    Reports are returned unsorted so that no job pays for a global sort it
+    does not need; a caller that shows a ranking applies this last.
+    """
+    keys = keys or [c for c in ("log_id", "source", "target", "event") if c in scored.columns]
+    return scored.orderBy(F.col("score").desc_nulls_last(), *keys)
 
 
 def waiting_times(trans: DataFrame) -> DataFrame:
@@ -86,10 +95,12 @@ def performance_dfg(trans: DataFrame) -> DataFrame:
 
 def weighted_bottlenecks(perf_dfg: DataFrame, weight_wait: float = 0.6,
                          weight_frequency: float = 0.4) -> DataFrame:
-    """Edges ranked by ``weight_wait x mean wait seconds + weight_frequency x frequency``."""
+    """Edges scored by ``weight_wait x mean wait seconds + weight_frequency x frequency``.
+
+    The score is a sum of seconds and counts, as the weights define it.
+    """
     score = F.lit(weight_wait) * F.col("mean_wait_sec") + F.lit(weight_frequency) * F.col("frequency")
-    return perf_dfg.select(*EDGE_KEYS, "frequency", "mean_wait_sec", score.alias("score")).orderBy(
-        F.col("score").desc_nulls_last(), "log_id", "source", "target")
+    return perf_dfg.select(*EDGE_KEYS, "frequency", "mean_wait_sec", score.alias("score"))
 
 
 def approx_edge_wait_quantiles(trans: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -40,12 +40,16 @@ class SequenceOptions:
     sample_hits: expected sampled rows of a case at the threshold.
     broadcast_rows: largest hot-case table that is broadcast; a larger one is
         joined by key and left to adaptive skew-join handling.
+    max_case_rows: a known upper bound on the rows of any case (for example
+        the size of the whole input); at or below ``chunk_rows`` no case can be
+        hot and the sampling pass is skipped.
     """
 
     chunk_rows: int = 1_000_000
     oversplit: int = 4
     sample_hits: int = 64
     broadcast_rows: int = 200_000
+    max_case_rows: int | None = None
 
 
 DEFAULT_OPTIONS = SequenceOptions()
@@ -77,6 +81,8 @@ def hot_cases(events: DataFrame, options: SequenceOptions = DEFAULT_OPTIONS) ->
     (a case at the threshold is expected ``sample_hits`` times); their exact
     statistics are then computed with a filtered aggregate.
     """
+    if options.max_case_rows is not None and options.max_case_rows <= options.chunk_rows:
+        return None
     frac = min(1.0, options.sample_hits / float(options.chunk_rows))
     candidates = (
         events.select(*CASE_KEYS)

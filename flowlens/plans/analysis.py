@@ -10,7 +10,7 @@ from flowlens.operators import cases as C
 from flowlens.operators import discovery as D
 from flowlens.operators import distributions as X
 from flowlens.operators import events as E
-from flowlens.plans.common import PREPARED_EVENTS_SQL, events, flagged_events, mean_sql
+from flowlens.plans.common import PREPARED_EVENTS_SQL, events, flagged_events, mean_sql, sequence_options
 
 # Case filter defaults of the case explorer.
 SPAN_BOUNDS_MIN = (60.0, 43200.0)
@@ -119,7 +119,8 @@ def analysis_filtered_events(spark: SparkSession, tables_dir: str, teams=ANALYSI
 
 def filtered_analysis(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     """Path bottlenecks of the filtered events (see ``filtered_analysis_report`` for all parts)."""
-    return D.path_bottlenecks(D.transitions(analysis_filtered_events(spark, tables_dir, **filters)))
+    ev = analysis_filtered_events(spark, tables_dir, **filters)
+    return D.path_bottlenecks(D.transitions(ev, options=sequence_options(spark, tables_dir)))
 
 
 def filtered_analysis_report(spark: SparkSession, tables_dir: str, **filters) -> dict[str, DataFrame]:
@@ -128,7 +129,7 @@ def filtered_analysis_report(spark: SparkSession, tables_dir: str, **filters) ->
     return {
         "kpis": A.log_kpis(ev),
         "activities": A.activity_performance(ev),
-        "paths": D.path_bottlenecks(D.transitions(ev)),
+        "paths": D.path_bottlenecks(D.transitions(ev, options=sequence_options(spark, tables_dir))),
     }
 
 

@@ -4,8 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dataclasses import replace
+
 from flowlens.operators.prepare import events_with_flags, prepare_log
-from flowlens.sources.tables import read_log_rows, read_uploads
+from flowlens.operators.sequence import DEFAULT_OPTIONS, SequenceOptions
+from flowlens.sources.tables import log_rows_count, read_log_rows, read_uploads
+
+
+def sequence_options(spark: SparkSession, tables_dir: str) -> SequenceOptions:
+    """Case-order options for an upload folder: no case can exceed its line count."""
+    return replace(DEFAULT_OPTIONS, max_case_rows=log_rows_count(spark, tables_dir))
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:

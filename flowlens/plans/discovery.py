@@ -10,7 +10,7 @@ from flowlens.operators import markov as M
 from flowlens.operators.activities import activity_bottlenecks
 from flowlens.operators.sequence import case_sequence, case_variants as variants_of
 from flowlens.operators.truncate import truncate_cases as truncate_op
-from flowlens.plans.common import PREPARED_EVENTS_SQL, SEQUENCE_SQL, events, mean_sql
+from flowlens.plans.common import PREPARED_EVENTS_SQL, SEQUENCE_SQL, events, mean_sql, sequence_options
 from flowlens.sources.tables import read_path_choices, read_prefix_cuts
 
 # Process-map defaults: top variants kept and minimum edge frequency.
@@ -23,7 +23,7 @@ MARKOV_TOP_K = 3
 
 
 def _trans(spark, tables_dir):
-    return D.transitions(events(spark, tables_dir))
+    return D.transitions(events(spark, tables_dir), options=sequence_options(spark, tables_dir))
 
 
 def transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def bottleneck_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("activity").alias("kind"), "log_id", F.col("event").alias("source"),
         F.lit(None).cast("string").alias("target"), "frequency",
         F.col("mean_min"), "score")
-    paths = D.path_bottlenecks(D.transitions(ev)).select(
+    paths = D.path_bottlenecks(D.transitions(ev, options=sequence_options(spark, tables_dir))).select(
         F.lit("path").alias("kind"), "log_id", "source", "target", "frequency",
         F.col("mean_transition_min").alias("mean_min"), "score")
     return acts.unionByName(paths)
@@ -87,26 +87,28 @@ def dfg_nodes(spark: SparkSession, tables_dir: str, min_freq: int = MIN_EDGE_FRE
 def process_map(spark: SparkSession, tables_dir: str, top_k: int = TOP_VARIANTS,
                 min_freq: int = MIN_EDGE_FREQUENCY) -> DataFrame:
     """Edges of the process map (the nodes are available from ``process_map_nodes``)."""
-    edges, _ = D.process_map(events(spark, tables_dir), "event", top_k, min_freq)
+    edges, _ = D.process_map(events(spark, tables_dir), "event", top_k, min_freq,
+                             options=sequence_options(spark, tables_dir))
     return edges
 
 
 def process_map_nodes(spark: SparkSession, tables_dir: str, top_k: int = TOP_VARIANTS,
                       min_freq: int = MIN_EDGE_FREQUENCY) -> DataFrame:
-    _, nodes = D.process_map(events(spark, tables_dir), "event", top_k, min_freq)
+    _, nodes = D.process_map(events(spark, tables_dir), "event", top_k, min_freq,
+                             options=sequence_options(spark, tables_dir))
     return nodes
 
 
 def case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return variants_of(events(spark, tables_dir))
+    return variants_of(events(spark, tables_dir), options=sequence_options(spark, tables_dir))
 
 
 def top_variants(spark: SparkSession, tables_dir: str, k: int = TOP_VARIANTS) -> DataFrame:
-    return D.top_variants(variants_of(events(spark, tables_dir)), k)
+    return D.top_variants(variants_of(events(spark, tables_dir), options=sequence_options(spark, tables_dir)), k)
 
 
 def top_variant_cases(spark: SparkSession, tables_dir: str, k: int = TOP_VARIANTS) -> DataFrame:
-    variants = variants_of(events(spark, tables_dir))
+    variants = variants_of(events(spark, tables_dir), options=sequence_options(spark, tables_dir))
     return D.top_variant_cases(variants, D.top_variants(variants, k))
 
 
@@ -120,7 +122,7 @@ def transition_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def markov_top_next(spark: SparkSession, tables_dir: str, k: int = MARKOV_TOP_K) -> DataFrame:
     ev = events(spark, tables_dir)
-    chain = M.transition_probabilities(D.dfg(D.transitions(ev)))
+    chain = M.transition_probabilities(D.dfg(D.transitions(ev, options=sequence_options(spark, tables_dir))))
     return M.markov_top_next(D.last_events(ev), chain, k)
 
 
@@ -129,7 +131,8 @@ def case_trace(spark: SparkSession, tables_dir: str, case_id: str | None = None)
     ev = events(spark, tables_dir)
     if case_id:
         ev = ev.where(F.col("case_id") == case_id)
-    return case_sequence(ev).select("log_id", "case_id", "position", "event_seq", "event",
+    return case_sequence(ev, options=sequence_options(spark, tables_dir)).select(
+        "log_id", "case_id", "position", "event_seq", "event",
                                     "start_ts", "end_ts", "duration_min")
 
 
@@ -141,13 +144,13 @@ def case_timeline(spark: SparkSession, tables_dir: str, teams: list[str] | None
     """Gantt rows per case after the team filter, positions renumbered among kept events."""
     from flowlens.operators.events import filter_teams
     ev = filter_teams(events(spark, tables_dir), TIMELINE_TEAMS if teams is None else teams)
-    seq = case_sequence(ev)
+    seq = case_sequence(ev, options=sequence_options(spark, tables_dir))
     return seq.select("log_id", "case_id", "position", "event", "start_ts", "end_ts",
                       (F.col("duration_us") / F.lit(1_000_000.0)).alias("duration_sec"))
 
 
 def truncate_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    seq = case_sequence(events(spark, tables_dir))
+    seq = case_sequence(events(spark, tables_dir), options=sequence_options(spark, tables_dir))
     out = truncate_op(seq, read_prefix_cuts(spark, tables_dir))
     return out.select("log_id", "case_id", "event_seq", "position")
 

@@ -235,6 +235,14 @@ TOP_VARIANT_CASES_SQL = _VARIANTS + """
 SELECT v.log_id, v.case_id, CAST(t.rank AS INTEGER) AS rank
 FROM variants v JOIN top t ON v.log_id = t.log_id AND v.variant = t.variant"""
 
+PROCESS_MAP_NODES_SQL = _VARIANTS + """,
+edges AS (
+  SELECT t.log_id, source, target
+  FROM trans t JOIN (SELECT v.log_id, v.case_id FROM variants v JOIN top USING (log_id, variant)) c
+    ON t.log_id = c.log_id AND t.case_id = c.case_id
+  GROUP BY ALL HAVING count(*) >= 10)
+SELECT log_id, source AS label FROM edges UNION SELECT log_id, target FROM edges"""
+
 PROCESS_MAP_SQL = _VARIANTS + """
 SELECT t.log_id, source, target, count(*) AS frequency
 FROM trans t JOIN (SELECT v.log_id, v.case_id FROM variants v JOIN top USING (log_id, variant)) c

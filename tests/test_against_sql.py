@@ -28,6 +28,7 @@ CASES = {
     "edges_allow_list": (discovery.edges_allow_list, discovery.EDGES_ALLOW_LIST_SQL),
     "dfg_nodes": (discovery.dfg_nodes, discovery.DFG_NODES_SQL),
     "process_map": (discovery.process_map, discovery.PROCESS_MAP_SQL),
+    "process_map_nodes": (discovery.process_map_nodes, discovery.PROCESS_MAP_NODES_SQL),
     "case_variants": (discovery.case_variants, discovery.CASE_VARIANTS_SQL),
     "top_variants": (discovery.top_variants, discovery.TOP_VARIANTS_SQL),
     "top_variant_cases": (discovery.top_variant_cases, discovery.TOP_VARIANT_CASES_SQL),

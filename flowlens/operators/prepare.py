@@ -25,14 +25,18 @@ FLAG_COLUMNS = [
 ]
 
 
-def live_lines(uploads: DataFrame, log_rows: DataFrame) -> DataFrame:
+def live_lines(uploads: DataFrame, log_rows: DataFrame, live_only: bool = True) -> DataFrame:
     """Lines of live logs with the header flags of their log attached.
 
+    With ``live_only=False`` the given uploads are taken as they are (the
+    caller has already chosen which logs count).
+
     The flags table has one small row per log.  Catalyst broadcasts it when its
     estimate is small and adaptive execution re-plans from measured sizes; a log
     holding a large share of all lines is split by the skew-join handling.
     """
-    return log_rows.join(header_flags(live_uploads(uploads)), "log_id", "inner")
+    chosen = live_uploads(uploads) if live_only else uploads
+    return log_rows.join(header_flags(chosen), "log_id", "inner")
 
 
 def resolved_labels(lines: DataFrame) -> tuple:
@@ -51,9 +55,10 @@ def parsed_times(lines: DataFrame, default_end: bool = True) -> tuple:
     return start, end
 
 
-def events_with_flags(uploads: DataFrame, log_rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def events_with_flags(uploads: DataFrame, log_rows: DataFrame, extra: list[str] | None = None,
+                      live_only: bool = True) -> DataFrame:
     """Prepared events plus the per-log header flags (and any ``extra`` raw columns)."""
-    lines = live_lines(uploads, log_rows)
+    lines = live_lines(uploads, log_rows, live_only)
     event, activity = resolved_labels(lines)
     start, end = parsed_times(lines)
     base = lines.select(

@@ -113,7 +113,7 @@ class LogStore:
         run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         rows = log_rows.join(pending_ids, "log_id", "left_semi")
         lives = live.join(pending_ids, "log_id", "left_semi")
-        ev = events_with_flags(lives, rows, extra=["cost", "note"])
+        ev = events_with_flags(lives, rows, extra=["cost", "note"], live_only=False)
         ev.select(*STORED_COLUMNS).write.mode("append").partitionBy("log_id").parquet(
             f"{self.root}/events/run={run}")
         n_lines = rows.groupBy("log_id").agg(F.count(F.lit(1)).alias("n_events"))

@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.plans.common import PREPARED_EVENTS_SQL
 from flowlens.session import checkpoint_dir
 from flowlens.sources.store import LogStore
 from flowlens.sources.tables import read_log_rows, read_uploads
@@ -50,3 +51,22 @@ def drop_log(spark: SparkSession, tables_dir: str, root: str | None = None) -> D
 def load_stored_log(spark: SparkSession, tables_dir: str, log_id: str, root: str | None = None) -> DataFrame:
     """Events of one stored log (empty for an unknown or dropped id)."""
     return open_store(spark, tables_dir, root).load(log_id)
+
+
+# Reference SQL (DuckDB) for the jobs above, as tests of them.
+INGEST_LOGS_SQL = PREPARED_EVENTS_SQL + """
+SELECT e.log_id, case_id, event_seq, event, activity, task, system_name, user_name, team,
+       start_ts, end_ts, duration_us, duration_min, cost, note
+FROM events e JOIN live_logs l USING (log_id)
+WHERE (list_contains(l.header, 'CASE ID') OR list_contains(l.header, 'CASE_ID'))
+  AND (list_contains(l.header, 'EVENT') OR list_contains(l.header, 'ACTIVITY'))
+  AND list_contains(l.header, 'START TIME')"""
+
+LOG_MANIFEST_SQL = PREPARED_EVENTS_SQL + """
+SELECT l.log_id, l.file_name, l.header AS columns,
+       (SELECT count(*) FROM log_rows r WHERE r.log_id = l.log_id) AS n_events,
+       (SELECT count(DISTINCT case_id) FROM events e WHERE e.log_id = l.log_id) AS n_cases
+FROM live_logs l"""
+
+DROP_LOG_SQL = PREPARED_EVENTS_SQL + """
+SELECT log_id, count(*) AS n_events FROM events GROUP BY log_id"""

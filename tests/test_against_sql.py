@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from flowlens.plans import analysis, discovery, logs, prediction, whatif
+from flowlens.plans import analysis, discovery, logs, prediction, store, whatif
 from tests.compare import assert_same
 
 CASES = {
@@ -93,6 +93,9 @@ def test_matches_sql_odd(spark, odd, name):
 
 
 FEATURE_CASES = {
+    "ingest_logs": (store.ingest_logs, store.INGEST_LOGS_SQL),
+    "log_manifest": (store.log_manifest, store.LOG_MANIFEST_SQL),
+    "drop_log": (store.drop_log, store.DROP_LOG_SQL),
     "split_cases": (prediction.split_cases, prediction.SPLIT_CASES_SQL),
     "next_activity_features": (prediction.next_activity_features, prediction.NEXT_ACTIVITY_FEATURES_SQL),
     "remaining_work_features": (prediction.remaining_work_features, prediction.REMAINING_WORK_FEATURES_SQL),

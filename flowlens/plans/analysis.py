@@ -221,7 +221,7 @@ def analysis_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return freq.unionByName(hist).unionByName(box).unionByName(daily)
 
 
-# Reference SQL (DuckDB) for the jobs above, as tests of them.
+# Expected-result SQL (DuckDB) for the jobs above, as tests of them.
 _CASE_AGG = PREPARED_EVENTS_SQL + """,
 cases AS (
   SELECT log_id, case_id,

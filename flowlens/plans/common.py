@@ -43,7 +43,7 @@ def _parse_time_sql(x: str) -> str:
 
 _STRIP = r"'^[ \t\r\n]+|[ \t\r\n]+$'"
 
-# Reference SQL (DuckDB) for the prepared events of every live log.  Views
+# Expected-result SQL (DuckDB) for the prepared events of every live log.  Views
 # named after the upload tables must exist.  It defines the CTEs
 # ``live_logs``, ``lines`` (every line of a live log, parsed) and ``events``
 # (prepared events, with header flags).

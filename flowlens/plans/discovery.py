@@ -155,7 +155,7 @@ def truncate_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("log_id", "case_id", "event_seq", "position")
 
 
-# Reference SQL (DuckDB) for the jobs above, as tests of them.
+# Expected-result SQL (DuckDB) for the jobs above, as tests of them.
 TRANSITIONS_SQL = SEQUENCE_SQL + """
 SELECT log_id, case_id, event_seq, next_seq, source, target,
        transition_us / 60000000.0::DOUBLE AS transition_min FROM trans"""

@@ -54,7 +54,7 @@ def load_log(spark: SparkSession, tables_dir: str, log_id: str | None = None) ->
     return ev.join(chosen.select("log_id"), "log_id", "left_semi")
 
 
-# Reference SQL (DuckDB) for the jobs above, as tests of them.
+# Expected-result SQL (DuckDB) for the jobs above, as tests of them.
 
 PREPARE_LOG_SQL = PREPARED_EVENTS_SQL + """
 SELECT log_id, case_id, event_seq, event, activity, task, system_name, user_name, team,

@@ -53,7 +53,7 @@ def load_stored_log(spark: SparkSession, tables_dir: str, log_id: str, root: str
     return open_store(spark, tables_dir, root).load(log_id)
 
 
-# Reference SQL (DuckDB) for the jobs above, as tests of them.
+# Expected-result SQL (DuckDB) for the jobs above, as tests of them.
 INGEST_LOGS_SQL = PREPARED_EVENTS_SQL + """
 SELECT e.log_id, case_id, event_seq, event, activity, task, system_name, user_name, team,
        start_ts, end_ts, duration_us, duration_min, cost, note

@@ -33,7 +33,7 @@ def scenario_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.scenario_histogram(W.scenario_case_totals(_applied(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB) for the jobs above, as tests of them.
+# Expected-result SQL (DuckDB) for the jobs above, as tests of them.
 DURATION_DISTRIBUTIONS_SQL = PREPARED_EVENTS_SQL + """
 SELECT log_id, activity, duration_us, count(*) AS n FROM events
 WHERE activity IS NOT NULL AND duration_us IS NOT NULL GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with DuckDB reference SQL."""
+"""Order-insensitive comparison of a Spark result with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -62,6 +62,6 @@ def assert_same(spark_df, tables_dir: str, sql: str, rel: float = 1e-9):
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     s_rows = [tuple(r) for r in spark_df.collect()]
     a, b = normalise(s_rows), normalise(d_rows)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs DuckDB {len(b)}"
     diffs = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
     assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"

@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches it on the sf0.01 and odd tables."""
+"""Every job with expected-result SQL matches it on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 

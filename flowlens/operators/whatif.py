@@ -63,11 +63,10 @@ def apply_interventions(events: DataFrame, interventions: DataFrame) -> DataFram
     v = F.col("amount").try_cast("decimal(20,10)")
     new_us = (
         F.when(F.col("duration_us").isNull(), F.lit(None).cast(US))
-        .when((F.col("kind") == "SPEEDUP") & v.isNotNull(), base * (F.lit(1) - v))
-        .when((F.col("kind") == "SLOWDOWN") & v.isNotNull(), base * (F.lit(1) + v))
-        .when((F.col("kind") == "DETERMINISTIC") & _hms_us().isNotNull(), _hms_us())
+        .when((F.col("kind") == "SPEEDUP") & v.isNotNull(), (base * (F.lit(1) - v)).cast(US))
+        .when((F.col("kind") == "SLOWDOWN") & v.isNotNull(), (base * (F.lit(1) + v)).cast(US))
+        .when((F.col("kind") == "DETERMINISTIC") & _hms_us().isNotNull(), _hms_us().cast(US))
         .otherwise(base)
-        .cast(US)
     )
     return joined.select("scenario", "log_id", "case_id", "event_seq", "activity",
                          base.alias("base_us"), new_us.alias("new_us"))
@@ -115,3 +114,42 @@ def scenario_histogram(totals: DataFrame, n_bins: int = 40) -> DataFrame:
         )).alias("p")).select("scenario", "log_id", "p.series", "p.x")
     return histogram(long, ["scenario", "log_id", "series"], "x", n_bins,
                      range_keys=["scenario", "log_id"])
+
+
+def scenario_case_totals_preaggregated(events: DataFrame, interventions: DataFrame) -> DataFrame:
+    """Same totals as ``scenario_case_totals(apply_interventions(...))``, aggregated first.
+
+    A rule changes every duration of its activity the same way (a factor, or
+    a fixed value per event), so a case's scenario total only needs, per
+    activity, the sum and the count of its durations.  Events are reduced to
+    one row per (case, activity) with map-side partial aggregation before the
+    scenarios are expanded, so the expansion costs cases x activities rows
+    instead of events.
+    """
+    per = events.groupBy(*CASE_KEYS, "activity").agg(
+        F.sum(F.col("duration_us").cast(US)).alias("base_us"), F.count("duration_us").alias("n_dur"))
+    rules = current_rules(interventions)
+    scenarios = [r[0] for r in rules.select("scenario").distinct().orderBy("scenario").collect()]
+    if not scenarios:
+        return per.limit(0).select(F.lit(None).cast("string").alias("scenario"), *CASE_KEYS,
+                                   F.lit(0.0).alias("baseline_work_min"), F.lit(0.0).alias("scenario_work_min"),
+                                   F.lit(0).cast(US).alias("b_us"), F.lit(0).cast(US).alias("s_us"))
+    per = per.withColumn("scenario", F.explode(F.array(*[F.lit(s) for s in scenarios])))
+    joined = per.join(F.broadcast(rules), ["scenario", "activity"], "left")
+    base = F.col("base_us")
+    v = F.col("amount").try_cast("decimal(20,10)")
+    new_us = (
+        F.when(F.col("n_dur") == 0, F.lit(None).cast(US))
+        .when((F.col("kind") == "SPEEDUP") & v.isNotNull(), (base * (F.lit(1) - v)).cast(US))
+        .when((F.col("kind") == "SLOWDOWN") & v.isNotNull(), (base * (F.lit(1) + v)).cast(US))
+        .when((F.col("kind") == "DETERMINISTIC") & _hms_us().isNotNull(),
+              (_hms_us() * F.col("n_dur")).cast(US))
+        .otherwise(base.cast(US))
+    )
+    agg = joined.groupBy("scenario", *CASE_KEYS).agg(
+        F.coalesce(F.sum(base), F.lit(0).cast(US)).alias("b"),
+        F.coalesce(F.sum(new_us), F.lit(0).cast(US)).alias("s"))
+    return agg.select("scenario", *CASE_KEYS,
+                      (F.col("b").cast("double") / F.lit(US_PER_MIN)).alias("baseline_work_min"),
+                      (F.col("s").cast("double") / F.lit(US_PER_MIN)).alias("scenario_work_min"),
+                      F.col("b").alias("b_us"), F.col("s").alias("s_us"))

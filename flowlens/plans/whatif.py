@@ -21,16 +21,20 @@ def apply_interventions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.intervention_rows(_applied(spark, tables_dir))
 
 
+def _totals(spark, tables_dir):
+    return W.scenario_case_totals_preaggregated(events(spark, tables_dir), read_interventions(spark, tables_dir))
+
+
 def scenario_case_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.scenario_case_totals(_applied(spark, tables_dir)).drop("b_us", "s_us")
+    return _totals(spark, tables_dir).drop("b_us", "s_us")
 
 
 def scenario_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.scenario_comparison(W.scenario_case_totals(_applied(spark, tables_dir)))
+    return W.scenario_comparison(_totals(spark, tables_dir))
 
 
 def scenario_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.scenario_histogram(W.scenario_case_totals(_applied(spark, tables_dir)))
+    return W.scenario_histogram(_totals(spark, tables_dir))
 
 
 # Expected-result SQL (DuckDB) for the jobs above, as tests of them.

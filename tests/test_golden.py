@@ -142,3 +142,17 @@ def test_missing_end_column_gives_zero_durations(spark):
     ev = prepare_log(*golden_tables(spark, lines=lines, header=["CASE ID", "EVENT", "START TIME"]))
     got = {r.event: r.duration_min for r in ev.collect()}
     assert got == {"A": 0.0, "B": None}
+
+
+def test_preaggregated_totals_match_per_event_totals(spark, odd):
+    from flowlens.plans.common import events
+    from flowlens.sources.tables import read_interventions
+    ev = events(spark, odd)
+    rules = read_interventions(spark, odd)
+    a = W.scenario_case_totals(W.apply_interventions(ev, rules)).select("scenario", "log_id", "case_id", "b_us", "s_us")
+    b = W.scenario_case_totals_preaggregated(ev, rules).select("scenario", "log_id", "case_id", "b_us", "s_us")
+    assert a.count() == b.count()
+    joined = a.join(b, ["scenario", "log_id", "case_id"])
+    assert joined.count() == a.count()
+    assert joined.where(F.abs(a.s_us - b.s_us) > 1e-3).count() == 0
+    assert joined.where(a.b_us != b.b_us).count() == 0

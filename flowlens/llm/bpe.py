@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flowlens.llm.pieces import bare_pieces, ends_in_mark, load_tokenizer, spaced_pieces
+from flowlens.llm.pieces import bare_pieces, ends_in_mark, is_word, letter_table, load_tokenizer, spaced_pieces
 from flowlens.llm.token_counts import even_batches
 
 #: Added to a word's last character, so that "ends a word" is part of the character.
@@ -42,8 +42,7 @@ class Encoder(dict):
         names = {i: x for x, i in vocab.items()} | {i: x for x, i in self.special.items()}
         self.names = [names.get(i, "").encode() for i in range(max(names) + 1)]
         self.joins = stated["decoder"] is None
-        normalizer = self.tokenizer.normalizer
-        self.lowers = normalizer is not None and normalizer.normalize_str("Ab") == "ab"
+        self.letters = letter_table(self.tokenizer)
 
         self.pairs: dict[tuple[int, int], int] = {}
         self.made, self.left, self.right = {}, {}, {}
@@ -117,8 +116,8 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if ends_in_mark(piece):
             ids = self[piece[:-1]] + self[piece[-1]]
-        elif piece.isascii() and piece.isalpha():  # the common case, one word as it stands
-            ids = np.array(self.encode_word(piece.lower() if self.lowers else piece), "<u4").tobytes()
+        elif is_word(piece):  # the common case
+            ids = np.array(self.encode_word(piece.translate(self.letters)), "<u4").tobytes()
         else:
             found: list[int] = []
             for part in self.split_special.split(piece):

@@ -14,6 +14,8 @@ _BARE = re.compile(f"[^{WHITE}]+").findall
 _RUN = re.compile(f"[{WHITE}] ").search
 _SEPARATORS = re.compile("[\x1c-\x1f]").search
 _LETTERS = re.compile("[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]").match
+#: One word of Latin letters, which every tokenizer here takes as one.
+is_word = re.compile("[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+").fullmatch
 
 
 @lru_cache(maxsize=4)
@@ -25,6 +27,15 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def letter_table(tokenizer) -> dict[int, str]:
+    """What the tokenizer's normalizer and pre-tokenizer make of each Latin letter, for ``str.translate``."""
+    table = {}
+    for i in filter(lambda i: is_word(chr(i)), range(256)):
+        text = tokenizer.normalizer.normalize_str(chr(i)) if tokenizer.normalizer else chr(i)
+        table[i] = "".join(x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return table
+
+
 def tokenizer_file(name: str) -> str:
     """A file of the folder named by the environment variable TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

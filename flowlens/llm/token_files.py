@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.pieces import load_tokenizer, spaced_pieces
+from flowlens.llm.pieces import ends_in_mark, is_word, letter_table, load_tokenizer, spaced_pieces
 from flowlens.session import checkpoint_dir
 
 #: Code lengths of the four ids that one control byte describes, two bits each, lowest first.
@@ -54,17 +54,20 @@ class Ids(dict):
     def __init__(self, path: str, most: int = 600_000):
         self.tokenizer, self.most = load_tokenizer(path), most
         self.model = self.tokenizer.model
+        self.letters = letter_table(self.tokenizer) | {ord(" "): "Ġ"}  # how byte-level tokenizers write a space
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1] in ".,;:!?" and piece[-2:-1].isalpha():  # no token joins a letter and a mark
+        line = piece.find("\n", 1)
+        if ends_in_mark(piece):
             ids = self[piece[:-1]] + self[piece[-1]]
+        elif line > 0 and not piece[line - 1].isspace():  # no token reaches from other characters into white space
+            ids = self[piece[:line]] + self[piece[line:]]
+        elif piece[0] == "\n" and is_word(piece[1:]):
+            ids = self["\n"] + self[piece[1:]]
+        elif is_word(piece[piece[0] == " " :]):
+            ids = np.array([x.id for x in self.model.tokenize(piece.translate(self.letters))], "<u4").tobytes()
         else:
-            word = piece[1:] if piece[0] == " " else piece
-            if word.isascii() and word.isalpha():  # one word: its byte characters are its own, a space is U+0120
-                found = [x.id for x in self.model.tokenize(piece.replace(" ", "Ġ"))]
-            else:
-                found = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            ids = np.array(found, "<u4").tobytes()
+            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         self[piece] = ids
         return ids
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; component is its smallest node.
 
-    Each step points every node at its smallest neighbour, replaces the ends of
-    all links by what they point at and drops links inside one node, so the
-    graph at least halves.  Nothing is gathered on the driver; each step is
+    Each step points every node at its smallest neighbour and on to where those
+    pointers end, puts these ends in place of the linked nodes and drops links
+    inside one node, so the graph at least halves.  Nothing is gathered on the driver; each step is
     checkpointed, so a lost executor costs one step.  Self-links keep a node in
     the result.  Links with a null end are ignored.
     """
@@ -19,10 +19,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = None
     while labels is None or not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        up = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("up"))
-        up = up.checkpoint()
-        over = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
-        up = up.join(over, "up").select("node", F.col("top").alias("up")).checkpoint()
+        up = both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("up")).checkpoint()
+        moving = True
+        while moving:  # follow the pointers to their ends, twice as far each time
+            over = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
+            up = up.join(over, "up").select("node", F.col("top").alias("up"), (F.col("top") != F.col("up")).alias("moved"))
+            up = up.checkpoint()
+            moving = not up.where("moved").isEmpty()
+        up = up.select("node", "up")
         if labels is None:
             labels = up.withColumnRenamed("up", "component")
         else:

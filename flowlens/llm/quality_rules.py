@@ -78,7 +78,9 @@ def stratum(language: Column) -> Column:
 def log_factorial(n: Column) -> Column:
     """ln n! by Stirling's series at n + 9, exact to about 1e-12."""
     z = n.cast("double") + 9
-    series = (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z)
+    series = (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi)
+    for power, divisor in ((1, 12), (3, -360), (5, 1260), (7, -1680)):
+        series += 1 / (divisor * F.pow(z, F.lit(power)))
     for i in range(1, 9):
         series -= F.log(n.cast("double") + i)
     return series

@@ -19,6 +19,8 @@ EVENT_COLUMNS = [
     "log_id", "case_id", "event_seq", "event", "activity", "task", "system_name",
     "user_name", "team", "start_ts", "end_ts", "duration_us", "duration_min",
 ]
+# Tasks that share the lines of one log when its header flags are joined by shuffling.
+LOG_PARTS = 16
 FLAG_COLUMNS = [
     "has_case", "has_event", "has_activity", "has_task", "has_system", "has_user",
     "has_team", "has_start", "has_end",
@@ -31,12 +33,16 @@ def live_lines(uploads: DataFrame, log_rows: DataFrame, live_only: bool = True)
     With ``live_only=False`` the given uploads are taken as they are (the
     caller has already chosen which logs count).
 
-    The flags table has one small row per log.  Catalyst broadcasts it when its
-    estimate is small and adaptive execution re-plans from measured sizes; a log
-    holding a large share of all lines is split by the skew-join handling.
+    The flags table has one small row per log.  Where it is too large to broadcast,
+    lines are shuffled by log and a part of the line number: a large log is shared
+    by many tasks, and work on other keys above the join shuffles on those keys
+    instead of taking over whole logs.
     """
     chosen = live_uploads(uploads) if live_only else uploads
-    return log_rows.join(header_flags(chosen), "log_id", "inner")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(LOG_PARTS - 1)))
+    flags = header_flags(chosen).withColumn("log_part", parts)
+    lines = log_rows.withColumn("log_part", F.pmod(F.xxhash64("line_no"), F.lit(LOG_PARTS)).cast("int"))
+    return lines.join(flags, ["log_id", "log_part"], "inner").drop("log_part")
 
 
 def resolved_labels(lines: DataFrame) -> tuple:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.timestamps import micros_between
+from flowlens.session import checkpoint_dir
 
 CASE_KEYS = ["log_id", "case_id"]
 
@@ -59,6 +60,11 @@ def order_columns() -> list[Column]:
     return [F.col("start_ts").asc_nulls_last(), F.col("event_seq").asc()]
 
 
+def _wide(col_name: str) -> Column:
+    """Microseconds as a decimal, so that sums over a catch-all case cannot overflow."""
+    return F.col(col_name).cast("decimal(20,0)")
+
+
 def order_key(label_col: str, *extra: str) -> Column:
     """A struct whose natural ordering is case order (used by min/max/sort_array)."""
     return F.struct(
@@ -122,7 +128,8 @@ def hot_cases(events: DataFrame, options: SequenceOptions = DEFAULT_OPTIONS) ->
             (F.col("h_hi_seq") - F.col("h_lo_seq") + 1) / F.col("h_null_chunks"))).cast("bigint"))
         .select(*CASE_KEYS, "h_chunks", "h_lo_us", "h_width", "h_null_chunks", "h_lo_seq", "h_seq_width")
     )
-    return stats
+    checkpoint_dir(events.sparkSession)
+    return stats.checkpoint()  # later reads must all see the same sampled cases
 
 
 def with_chunks(events: DataFrame, hot: DataFrame, options: SequenceOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -180,8 +187,8 @@ def _sequence_single(events: DataFrame, label_col: str, running_sum: str | None)
     )
     if running_sum:
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = out.withColumn("run_sum", F.coalesce(F.sum(running_sum).over(upto), F.lit(0))) \
-                 .withColumn("case_sum", F.coalesce(F.sum(running_sum).over(whole), F.lit(0)))
+        out = out.withColumn("run_sum", F.coalesce(F.sum(_wide(running_sum)).over(upto), F.lit(0))) \
+                 .withColumn("case_sum", F.coalesce(F.sum(_wide(running_sum)).over(whole), F.lit(0)))
     return out
 
 
@@ -202,8 +209,8 @@ def _sequence_chunked(events: DataFrame, label_col: str, running_sum: str | None
     ]
     if running_sum:
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = local.withColumn("l_run", F.sum(running_sum).over(upto))
-        aggs.append(F.sum(running_sum).alias("c_sum"))
+        local = local.withColumn("l_run", F.sum(_wide(running_sum)).over(upto))
+        aggs.append(F.sum(_wide(running_sum)).alias("c_sum"))
     chunks = local.groupBy(*keys).agg(*aggs)
     wk = Window.partitionBy(*CASE_KEYS).orderBy("chunk")
     before = wk.rowsBetween(Window.unboundedPreceding, -1)

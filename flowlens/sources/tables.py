@@ -60,40 +60,28 @@ def read_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_narrow_scan(_read(spark, tables_dir, "log_rows", LOG_ROWS_SCHEMA), ["log_id", "line_no"],
-                              f"{tables_dir.rstrip('/')}/log_rows.parquet")
+    return spread_narrow_scan(_read(spark, tables_dir, "log_rows", LOG_ROWS_SCHEMA), ["log_id", "line_no"])
 
 
-_SCAN_SPLITS: dict[str, int] = {}
-_ROW_COUNTS: dict[str, int] = {}
 
 
-def spread_narrow_scan(df: DataFrame, keys: list[str], path: str | None = None) -> DataFrame:
+def spread_narrow_scan(df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a scan that yields fewer splits than there are cores.
 
     A file with a single large row group is read by one task, which would
     then parse every line alone.  Such a scan is hash-partitioned on ``keys``
     (deterministic under retries) across the cluster's cores.  A wide scan,
-    as on a large table, is returned unchanged and costs no shuffle.  The
-    split count of a path is looked up once per process.
+    as on a large table, is returned unchanged and costs no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = _SCAN_SPLITS.get(path) if path else None
-    if splits is None:
-        splits = df.rdd.getNumPartitions()
-        if path:
-            _SCAN_SPLITS[path] = splits
-    if splits >= cores:
+    if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
 
 
 def log_rows_count(spark: SparkSession, tables_dir: str) -> int:
-    """Number of stored upload lines (a metadata-only count, looked up once per process)."""
-    path = f"{tables_dir.rstrip('/')}/log_rows.parquet"
-    if path not in _ROW_COUNTS:
-        _ROW_COUNTS[path] = spark.read.parquet(path).count()
-    return _ROW_COUNTS[path]
+    """Number of stored upload lines now, from the files' metadata."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/log_rows.parquet").count()
 
 
 def read_prefix_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ not store anything twice.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.sources.csv_upload import (
-    DEFAULT_LOG_ID_PATTERN, assemble_lines, csv_reader, file_headers, lines_as_log_rows, positional_rows,
-    uploads_from_files,
+    DEFAULT_LOG_ID_PATTERN, assemble_lines, csv_rows, file_headers, lines_as_log_rows, uploads_from_files,
 )
 from flowlens.sources.store import LogStore
 
@@ -27,13 +28,18 @@ def stream_uploads(spark: SparkSession, upload_dir: str, store_root: str, checkp
 
     With ``available_now=True`` the query processes the files present and stops.
     """
-    raw = csv_reader(spark, stream=True).option("maxFilesPerTrigger", max_files_per_trigger).csv(upload_dir)
-    raw = raw.select("*", F.col("_metadata.file_path").alias("path"))
+    # Only the names are streamed; each micro-batch reads its files at the width of their own headers.
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = spark.readStream.format("binaryFile").schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = files.load(upload_dir).select(F.col("_metadata.file_path").alias("path"))
     store = LogStore(spark, store_root)
 
     def store_batch(batch: DataFrame, _epoch: int) -> None:
+        paths = [unquote(row.path) for row in batch.collect()]  # at most max_files_per_trigger
+        if not paths:
+            return
         # Row ids are derived from file positions, so a recomputed block gets the same ids.
-        rows = positional_rows(batch).persist()
+        rows = csv_rows(batch.sparkSession, paths).persist()
         headers = file_headers(rows)
         lines = assemble_lines(rows, headers, log_id_pattern)
         store.ingest(uploads_from_files(headers, log_id_pattern), lines_as_log_rows(lines))

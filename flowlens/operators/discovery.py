@@ -197,3 +197,22 @@ def last_events(events: DataFrame, label_col: str = "event") -> DataFrame:
     """Per case, the label of its last event in case order (may be null)."""
     return events.groupBy(*CASE_KEYS).agg(F.max(order_key(label_col)).alias("last")).select(
         *CASE_KEYS, F.col("last.label").alias("last_event"))
+
+
+def rework(events: DataFrame, trans: DataFrame) -> DataFrame:
+    """Labels that a case repeats: how often, how many directly and how many after other events."""
+    keys = [*CASE_KEYS, "event"]
+    counts = events.where(F.col("event").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_occurrences"))
+    loops = trans.where(F.col("source") == F.col("target")).withColumnRenamed("source", "event") \
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("loops"))
+    direct = F.coalesce(F.col("loops"), F.lit(0))
+    return counts.where("n_occurrences > 1").join(loops, keys, "left").select(
+        *keys, "n_occurrences", direct.alias("n_self_loops"), (F.col("n_occurrences") - 1 - direct).alias("n_returns"))
+
+
+def transition_matrix(edges: DataFrame) -> DataFrame:
+    """Every ordered pair of a log's edge labels with its frequency, 0 where there is no such edge."""
+    labels = edges.select("log_id", F.explode(F.array("source", "target")).alias("source")).distinct()
+    pairs = labels.join(labels.withColumnRenamed("source", "target"), "log_id")
+    return pairs.join(edges, EDGE_KEYS, "left").select(
+        *EDGE_KEYS, F.coalesce("frequency", F.lit(0)).alias("frequency"))

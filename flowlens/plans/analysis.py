@@ -133,6 +133,23 @@ def filtered_analysis_report(spark: SparkSession, tables_dir: str, **filters) ->
     }
 
 
+def filtered_analysis_tables(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Case KPIs of each log and performance of each activity on the filtered events, as one table."""
+    ev = analysis_filtered_events(spark, tables_dir, **filters)
+    work = F.sum(F.col("duration_us").cast("decimal(20,0)")).cast("double") / 60_000_000
+    total, cases = F.coalesce(work, F.lit(0.0)), F.count_distinct("case_id")
+    kpis = ev.groupBy("log_id").agg(
+        cases.alias("n_cases"), F.count(F.lit(1)).alias("frequency"), (total / cases).alias("mean_min"),
+        total.alias("total_min"))
+    timed = F.nullif(F.count("duration_us"), F.lit(0))
+    activities = ev.where("event IS NOT NULL").groupBy("log_id", "event").agg(
+        F.lit(None).cast("bigint").alias("n_cases"), F.count(F.lit(1)).alias("frequency"),
+        (work / timed).alias("mean_min"), total.alias("total_min"))
+    columns = ["kind", "log_id", "event", "n_cases", "frequency", "mean_min", "total_min"]
+    return kpis.withColumns({"kind": F.lit("log"), "event": F.lit(None).cast("string")}).select(*columns) \
+        .union(activities.withColumn("kind", F.lit("activity")).select(*columns))
+
+
 def log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.log_summary(flagged_events(spark, tables_dir))
 

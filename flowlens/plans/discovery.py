@@ -294,3 +294,13 @@ cuts AS (
 SELECT s.log_id, s.case_id, s.event_seq, s.position
 FROM seq s LEFT JOIN cuts c USING (log_id, case_id)
 WHERE c.k IS NULL OR s.position <= c.k"""
+
+
+def rework_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases in which an activity repeats, directly or after other activities."""
+    return D.rework(events(spark, tables_dir), _trans(spark, tables_dir))
+
+
+def activity_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source by target frequencies of each log, zeros included, for heat maps."""
+    return D.transition_matrix(D.dfg(_trans(spark, tables_dir)))

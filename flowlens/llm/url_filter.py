@@ -64,9 +64,10 @@ def judge_urls(pages: DataFrame, listed: DataFrame, blocks: int = 1 << 16) -> Da
     """``(page_id, url, host, path, entry, verdict)`` for every row of ``pages(page_id, url)``.
 
     ``listed(entry, verdict)`` holds canonical URLs and rules ``host/path/*``,
-    which cover the host, its subdomains and all paths below.  The longest entry
-    that fits decides; of one listed twice, the greater verdict.  Without one
-    the verdict is ``allow`` and the entry null.
+    which cover the host, its subdomains and all paths below.  The longest rule
+    that fits decides; where none fits, the listed URL does.  Of an entry listed
+    twice the greater verdict holds.  Without any entry the verdict is ``allow``
+    and the entry null.
 
     A filter of ``blocks`` blocks of 64 bytes (4 MB by default, whatever the size
     of the list) is broadcast and drops nearly all lookups that aren't listed; the
@@ -82,7 +83,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, blocks: int = 1 << 16) -> Da
     for i, bit in enumerate(bits(F.col("entry"))):
         possible = possible.where(F.col(f"w{i}").bitwiseAND(bit) != 0)
     found = possible.select("page_id", "url", "entry").join(listed, "entry").groupBy("page_id", "url").agg(
-        F.max(F.struct(F.length("entry").alias("n"), "entry", "verdict")).alias("best")
+        F.max(F.struct(F.col("entry").endswith("/*").alias("rule"), F.length("entry").alias("n"), "entry", "verdict")).alias("best")
     ).select(F.col("page_id").alias("_page"), F.col("url").alias("_url"), "best")
     same = F.col("page_id").eqNullSafe(F.col("_page")) & F.col("url").eqNullSafe(F.col("_url"))
     return rows.join(found, same, "left").select(

@@ -156,9 +156,10 @@ def test_mix_meets_targets(spark):
 
 
 def test_url_rules(spark):
-    entries = [("net/*", "block"), ("example.net/en/*", "allow"), ("example.com/de/*", "block"), ("bad.org/x?a=1&b=2", "block")]
+    entries = [("net/*", "block"), ("example.net/en/*", "allow"), ("example.com/de/*", "block"), ("bad.org/x?a=1&b=2", "block"), ("example.net/en/long-page", "block")]
     cases = {
         "http://A.example.NET/fr/1": ("net/*", "block"), "https://www.example.net/en/": ("example.net/en/*", "allow"),
+        "http://example.net/en/long-page": ("example.net/en/*", "allow"),
         "http://example.com/de/a/b?q#f": ("example.com/de/*", "block"), "http://example.com/den": (None, "allow"),
         "http://x.net": (None, "allow"), "http://network/": (None, "allow"), "https://bad.org/x?b=2&utm_source=q&a=1#z": ("bad.org/x?a=1&b=2", "block"),
         None: (None, "allow"), "": (None, "allow"), "no scheme.net/": (None, "allow"), "http://b.net/" + "a/" * 300: ("net/*", "block"),

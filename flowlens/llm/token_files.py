@@ -51,7 +51,7 @@ def known_ids(path: str) -> Ids:
 class Ids(dict):
     """Token ids of each piece of text seen so far, as little-endian uint32 bytes; the library makes them."""
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 1_200_000):
         self.tokenizer, self.most = load_tokenizer(path), most
         self.model = self.tokenizer.model
         self.letters = letter_table(self.tokenizer) | {ord(" "): "Ġ"}  # how byte-level tokenizers write a space
@@ -61,7 +61,7 @@ class Ids(dict):
         if ends_in_mark(piece):
             ids = self[piece[:-1]] + self[piece[-1]]
         elif line > 0 and not piece[line - 1].isspace():  # no token reaches from other characters into white space
-            ids = self[piece[:line]] + self[piece[line:]]
+            return self[piece[:line]] + self[piece[line:]]  # a line's end and the next one's start seldom meet again
         elif piece[0] == "\n" and is_word(piece[1:]):
             ids = self["\n"] + self[piece[1:]]
         elif is_word(piece[piece[0] == " " :]):

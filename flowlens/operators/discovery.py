@@ -168,16 +168,43 @@ def process_map(events: DataFrame, label_col: str = "event", top_k: int | None =
     In order: keep the cases of the top ``top_k`` variants, count transitions
     among them only, keep edges with ``frequency >= min_freq``, keep edges in
     the allow-list ``pairs``, and take the endpoints of what is left as nodes.
+
+    All cases of a variant have the same transitions, so these are counted from
+    the few top variants, each times its number of cases.
     """
-    trans = transitions(events, label_col, options)
-    if top_k is not None:
-        variants = case_variants(events, label_col, options)
-        chosen = top_variant_cases(variants, top_variants(variants, top_k))
-        trans = trans.join(chosen.select(*CASE_KEYS), CASE_KEYS, "left_semi")
-    edges = edges_allow_list(edges_min_frequency(dfg(trans), min_freq), pairs)
+    if top_k is None:
+        graph = dfg(transitions(events, label_col, options))
+    else:
+        steps = F.size("variant") - 1
+        hops = F.zip_with(F.slice("variant", 1, steps), F.slice("variant", 2, steps),
+                          lambda a, b: F.struct(a.alias("source"), b.alias("target")))
+        top = top_variants(case_variants(events, label_col, options), top_k)
+        graph = top.select("log_id", "n_cases", F.explode(hops).alias("hop")).where(
+            "hop.source IS NOT NULL AND hop.target IS NOT NULL"
+        ).groupBy("log_id", "hop.source", "hop.target").agg(F.sum("n_cases").alias("frequency"))
+    edges = edges_allow_list(edges_min_frequency(graph, min_freq), pairs)
     return edges, dfg_nodes(edges)
 
 
+def conformance(events: DataFrame, model: DataFrame, options: SequenceOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Per case: its transitions, those that ``model(source, target)`` allows, and the first one that it does not.
+
+    The model is an analyst's list of fixed size and is broadcast.  ``fitness`` is
+    the allowed share, null for a case without transitions.
+    """
+    allowed = F.broadcast(model.select(F.col("source").alias("event"), F.col("target").alias("next_label"))
+                          .distinct().withColumn("allowed", F.lit(True)))
+    hop = F.col("next_seq").isNotNull() & F.col("event").isNotNull() & F.col("next_label").isNotNull()
+    seq = case_sequence(events, options=options).join(allowed, ["event", "next_label"], "left")
+    counted = seq.groupBy(*CASE_KEYS).agg(
+        F.count_if(hop).alias("n_transitions"), F.count("allowed").alias("n_conforming"),
+        F.min(F.when(hop & F.col("allowed").isNull(), F.struct("position", "event", "next_label"))).alias("first"))
+    return counted.select(
+        *CASE_KEYS, "n_transitions", "n_conforming",
+        F.when(F.col("n_transitions") > 0, F.col("n_conforming") / F.col("n_transitions")).alias("fitness"),
+        F.col("first.event").alias("first_source"), F.col("first.next_label").alias("first_target"))
+
+
 def start_activity(events: DataFrame, label_col: str = "event") -> DataFrame:
     """Per log, the label that most cases start with (first non-null label in case order).
 

@@ -10,7 +10,10 @@ from flowlens.operators import markov as M
 from flowlens.operators.activities import activity_bottlenecks
 from flowlens.operators.sequence import case_sequence, case_variants as variants_of
 from flowlens.operators.truncate import truncate_cases as truncate_op
-from flowlens.plans.common import PREPARED_EVENTS_SQL, SEQUENCE_SQL, events, mean_sql, sequence_options
+from flowlens.operators.events import filter_case, filter_event_types, filter_start_range, filter_teams
+from flowlens.plans.common import (
+    PREPARED_EVENTS_SQL, SEQUENCE_SQL, events, flagged_events, mean_sql, sequence_options,
+)
 from flowlens.sources.tables import read_path_choices, read_prefix_cuts
 
 # Process-map defaults: top variants kept and minimum edge frequency.
@@ -142,13 +145,60 @@ TIMELINE_TEAMS = ["intake", "plan review"]
 
 def case_timeline(spark: SparkSession, tables_dir: str, teams: list[str] | None = None) -> DataFrame:
     """Gantt rows per case after the team filter, positions renumbered among kept events."""
-    from flowlens.operators.events import filter_teams
     ev = filter_teams(events(spark, tables_dir), TIMELINE_TEAMS if teams is None else teams)
     seq = case_sequence(ev, options=sequence_options(spark, tables_dir))
     return seq.select("log_id", "case_id", "position", "event", "start_ts", "end_ts",
                       (F.col("duration_us") / F.lit(1_000_000.0)).alias("duration_sec"))
 
 
+# The catch-all case of unmatched intake events, shown by default where one case is asked for.
+DEFAULT_CASE = "PA-000000000"
+# Default filters of the single-case timeline.
+TIMELINE_EVENTS = ["Zoning Review", "Site Inspection", "Review, Senior"]
+TIMELINE_CASE_TEAMS = ["plan review", "field inspection"]
+TIMELINE_RANGE = ("2024-01-01", "2024-06-30")
+
+
+def case_trace_one(spark: SparkSession, tables_dir: str, case_id: str = DEFAULT_CASE) -> DataFrame:
+    """All columns of one case's events in case order, in every live log that has the case."""
+    ev = flagged_events(spark, tables_dir, ["cost", "note"]).where(F.col("case_id") == F.lit(case_id))
+    return case_sequence(ev, options=sequence_options(spark, tables_dir)).select(
+        "log_id", "case_id", "position", "event_seq", "event", "activity", "task", "system_name", "user_name",
+        "team", "start_ts", "end_ts", "duration_min", "cost", "note")
+
+
+def filtered_case_timeline(
+    spark: SparkSession, tables_dir: str, case_id: str = DEFAULT_CASE, types: list[str] = TIMELINE_EVENTS,
+    teams: list[str] = TIMELINE_CASE_TEAMS, start: tuple[str | None, str | None] = TIMELINE_RANGE,
+) -> DataFrame:
+    """Gantt rows of one case after the type, team and date filters, positions renumbered among kept events."""
+    ev = filter_teams(filter_event_types(filter_case(events(spark, tables_dir), case_id), types), teams)
+    seq = case_sequence(filter_start_range(ev, *start), options=sequence_options(spark, tables_dir))
+    return seq.select("log_id", "case_id", "position", "event_seq", "event", "team", "start_ts", "end_ts",
+                      (F.col("duration_us") / F.lit(1_000_000.0)).alias("duration_sec"))
+
+
+def conformance_check(spark: SparkSession, tables_dir: str, list_name: str = "main") -> DataFrame:
+    """Every case against a named list of allowed paths: allowed share and first departure."""
+    model = read_path_choices(spark, tables_dir).where(F.col("list_name") == list_name)
+    return D.conformance(events(spark, tables_dir), model, sequence_options(spark, tables_dir))
+
+
+def process_map_elements(spark: SparkSession, tables_dir: str, label: str = "activity",
+                         list_name: str = "coarse") -> DataFrame:
+    """Edges and nodes of the process map at a label level, restricted to a named list of paths.
+
+    A list without pairs restricts nothing.
+    """
+    pairs = read_path_choices(spark, tables_dir).where(F.col("list_name") == list_name)
+    edges, nodes = D.process_map(
+        events(spark, tables_dir), label, TOP_VARIANTS, MIN_EDGE_FREQUENCY, None if pairs.isEmpty() else pairs,
+        sequence_options(spark, tables_dir))
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    return edges.select("log_id", F.lit("edge").alias("element"), "source", "target", "frequency").union(
+        nodes.select("log_id", F.lit("node"), "label", no_text, no_number))
+
+
 def truncate_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     seq = case_sequence(events(spark, tables_dir), options=sequence_options(spark, tables_dir))
     out = truncate_op(seq, read_prefix_cuts(spark, tables_dir))
@@ -156,6 +206,50 @@ def truncate_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB) for the jobs above, as tests of them.
+CASE_TRACE_ONE_SQL = SEQUENCE_SQL + f"""
+SELECT log_id, case_id, position, event_seq, event, activity, task, system_name, user_name, team,
+       start_ts, end_ts, duration_min, cost, note FROM seq WHERE case_id = '{DEFAULT_CASE}'"""
+
+FILTERED_CASE_TIMELINE_SQL = PREPARED_EVENTS_SQL + f"""
+SELECT log_id, case_id, row_number() OVER (PARTITION BY log_id ORDER BY start_ts, event_seq) AS position,
+       event_seq, event, team, start_ts, end_ts, duration_us / 1000000.0::DOUBLE AS duration_sec
+FROM events WHERE case_id = '{DEFAULT_CASE}' AND event IN ('Zoning Review', 'Site Inspection', 'Review, Senior')
+  AND team IN ('plan review', 'field inspection')
+  AND start_ts BETWEEN TIMESTAMP '2024-01-01' AND TIMESTAMP '2024-06-30'"""
+
+CONFORMANCE_CHECK_SQL = SEQUENCE_SQL + """,
+allowed AS (SELECT DISTINCT source, target FROM path_choices WHERE list_name = 'main'),
+hops AS (
+  SELECT s.log_id, s.case_id, s.position, s.event, s.next_label, a.source IS NOT NULL AS ok,
+         next_seq IS NOT NULL AND event IS NOT NULL AND next_label IS NOT NULL AS hop
+  FROM seq s LEFT JOIN allowed a ON s.event = a.source AND s.next_label = a.target)
+SELECT log_id, case_id, count(*) FILTER (hop) AS n_transitions, count(*) FILTER (hop AND ok) AS n_conforming,
+       (count(*) FILTER (hop AND ok))::DOUBLE / nullif(count(*) FILTER (hop), 0) AS fitness,
+       arg_min(event, position) FILTER (hop AND NOT ok) AS first_source,
+       arg_min(next_label, position) FILTER (hop AND NOT ok) AS first_target
+FROM hops GROUP BY ALL"""
+
+PROCESS_MAP_ELEMENTS_SQL = PREPARED_EVENTS_SQL + """,
+labels AS (
+  SELECT log_id, case_id, activity AS source, lead(activity) OVER w AS target
+  FROM events WINDOW w AS (PARTITION BY log_id, case_id ORDER BY start_ts NULLS LAST, event_seq)),
+variants AS (
+  SELECT log_id, case_id, list(activity ORDER BY start_ts IS NULL, start_ts, event_seq) AS variant
+  FROM events GROUP BY ALL),
+top AS (
+  SELECT log_id, variant FROM variants GROUP BY log_id, variant
+  QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY count(*) DESC, variant ASC) <= 3),
+edges AS (
+  SELECT l.log_id, source, target, count(*) AS frequency
+  FROM labels l JOIN variants v ON l.log_id = v.log_id AND l.case_id = v.case_id
+  JOIN top t ON t.log_id = v.log_id AND t.variant = v.variant
+  WHERE source IS NOT NULL AND target IS NOT NULL
+    AND (source, target) IN (SELECT (source, target) FROM path_choices WHERE list_name = 'coarse')
+  GROUP BY ALL HAVING count(*) >= 10)
+SELECT log_id, 'edge' AS element, source, target, frequency FROM edges
+UNION ALL SELECT log_id, 'node', label, NULL, NULL FROM (
+  SELECT log_id, source AS label FROM edges UNION SELECT log_id, target FROM edges)"""
+
 TRANSITIONS_SQL = SEQUENCE_SQL + """
 SELECT log_id, case_id, event_seq, next_seq, source, target,
        transition_us / 60000000.0::DOUBLE AS transition_min FROM trans"""

@@ -48,6 +48,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _utc_now() -> str:
+    """Time of a manifest entry, the same whatever the zone of the machine that writes it."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 class LogStore:
     """Event logs kept under ``root`` (any Hadoop-compatible folder)."""
 
@@ -130,7 +135,7 @@ class LogStore:
                     F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"),
                     F.coalesce("n_cases", F.lit(0)).cast("bigint").alias("n_cases"),
                     F.lit("stored").alias("state"),
-                    F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("at"))
+                    F.lit(_utc_now()).cast("timestamp_ntz").alias("at"))
         self._append_manifest(entries, run)
         return self.events()
 
@@ -143,7 +148,7 @@ class LogStore:
         self._append_manifest(
             targets.select("log_id", "file_name", "columns", "n_events", "n_cases",
                            F.lit("dropped").alias("state"),
-                           F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("at")), run)
+                           F.lit(_utc_now()).cast("timestamp_ntz").alias("at")), run)
 
     def stored_counts(self) -> DataFrame:
         """Per stored log with at least one event: number of stored events."""

@@ -36,6 +36,10 @@ CASES = {
     "transition_probabilities": (discovery.transition_probabilities, discovery.TRANSITION_PROBABILITIES_SQL),
     "markov_top_next": (discovery.markov_top_next, discovery.MARKOV_TOP_NEXT_SQL),
     "case_trace": (discovery.case_trace, discovery.CASE_TRACE_SQL),
+    "case_trace_one": (discovery.case_trace_one, discovery.CASE_TRACE_ONE_SQL),
+    "filtered_case_timeline": (discovery.filtered_case_timeline, discovery.FILTERED_CASE_TIMELINE_SQL),
+    "conformance_check": (discovery.conformance_check, discovery.CONFORMANCE_CHECK_SQL),
+    "process_map_elements": (discovery.process_map_elements, discovery.PROCESS_MAP_ELEMENTS_SQL),
     "case_timeline": (discovery.case_timeline, discovery.CASE_TIMELINE_SQL),
     "truncate_cases": (discovery.truncate_cases, discovery.TRUNCATE_CASES_SQL),
     "cases_by_duration": (analysis.cases_by_duration, analysis.CASES_BY_DURATION_SQL),
@@ -95,6 +99,7 @@ def test_matches_sql_odd(spark, odd, name):
 FEATURE_CASES = {
     "ingest_logs": (store.ingest_logs, store.INGEST_LOGS_SQL),
     "log_manifest": (store.log_manifest, store.LOG_MANIFEST_SQL),
+    "load_stored_log": (store.load_stored_log, store.LOAD_STORED_LOG_SQL),
     "drop_log": (store.drop_log, store.DROP_LOG_SQL),
     "split_cases": (prediction.split_cases, prediction.SPLIT_CASES_SQL),
     "next_activity_features": (prediction.next_activity_features, prediction.NEXT_ACTIVITY_FEATURES_SQL),

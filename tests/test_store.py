@@ -8,8 +8,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from flowlens.operators.prepare import prepare_log
+from flowlens.plans import store as jobs
 from flowlens.sources.store import STORED_COLUMNS, LogStore
-from flowlens.sources.tables import read_log_rows, read_uploads
+from flowlens.sources.tables import LOG_ROWS_SCHEMA, UPLOADS_SCHEMA, read_log_rows, read_uploads
 from flowlens.session import checkpoint_dir
 
 
@@ -59,3 +60,30 @@ def test_drop_removes_logs_from_every_view(spark, sf0001):
     kept = {r.log_id for r in store.stored_counts().collect()}
     assert not kept & set(gone)
     assert store.load("ffffffffffffffffffffffff").count() == 0
+
+
+def test_manifest_and_store_follow_the_uploads(spark):
+    """Live logs without lines or a case column are listed; a log removed after it was stored disappears."""
+    folder = tempfile.mkdtemp(prefix="run-uploads-", dir="/tmp")
+    full = ["CASE ID", "EVENT", "START TIME", "END TIME"]
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+
+    def write(name, removed):
+        spark.createDataFrame(
+            [("a", "a.csv", early, "u", full, None), ("b", "b.csv", early, "u", full, removed),
+             ("empty", "e.csv", early, "u", full, None), ("caseless", "c.csv", early, "u", ["EVENT", "COST"], None)],
+            UPLOADS_SCHEMA).write.parquet(f"{folder}/{name}/uploads.parquet")
+        spark.createDataFrame(
+            [(log, n, case, "Intake", None, None, None, None, None, "2024-01-01 08:00:00", None, None, None)
+             for log, n, case in [("a", 1, " x "), ("a", 2, "x"), ("a", 3, ""), ("b", 1, "y"), ("caseless", 1, None)]],
+            LOG_ROWS_SCHEMA).write.parquet(f"{folder}/{name}/log_rows.parquet")
+        return f"{folder}/{name}"
+
+    before, after = write("before", None), write("after", late)
+    listed = {r.log_id: (r.n_events, r.n_cases) for r in jobs.log_manifest(spark, before).collect()}
+    assert listed == {"a": (3, 1), "b": (1, 1), "empty": (0, 0), "caseless": (1, None)}
+    root = f"{folder}/store"
+    assert {r.log_id for r in jobs.ingest_logs(spark, before, root).collect()} == {"a", "b"}
+    assert {r.log_id for r in jobs.ingest_logs(spark, after, root).collect()} == {"a"}
+    assert [tuple(r) for r in jobs.drop_log(spark, after, root).collect()] == [("a", 2)]
+    assert jobs.load_stored_log(spark, after, "b", root).count() == 0

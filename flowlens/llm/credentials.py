@@ -18,7 +18,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 HEX = re.compile("[0-9a-f]{16,}")
 #: What may be a credential of another kind: a long run with a digit and a letter.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=@-])(?=[a-z+/_=-]*[A-Z0-9])[A-Za-z0-9+/_=-]{16,}(?![\w.@])", re.A)
+CANDIDATE = re.compile(
+    r"(?<![\w+/.=@-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?!\w|[.@]\w)"
+)
 SPANS = "array<struct<kind string, start int, end int, value string>>"
 
 
@@ -108,13 +110,18 @@ class Automaton:
                     self.next[a][c] = t
 
     def likelihood(self, word: str) -> float:
-        """Mean log2 probability a character; an unseen step counts as one in a million."""
+        """Mean log2 probability a character.
+
+        A step unseen in the examples counts as one in a million and goes where most examples went.
+        """
         at, total = 0, 0.0
         for c in word:
-            if c not in self.next[at]:
-                return -20.0
-            total += math.log2(self.taken[at][c] / self.seen[at])
-            at = self.next[at][c]
+            if c in self.next[at]:
+                total += math.log2(self.taken[at][c] / self.seen[at])
+            else:
+                total -= 20
+                c = max(sorted(self.taken[at]), key=self.taken[at].get, default=None)
+            at = self.next[at].get(c, at)
         return (total + math.log2(max(self.ends[at], 1e-6) / self.seen[at])) / (len(word) + 1)
 
 
@@ -132,7 +139,7 @@ class Formats:
                 self.known.append((automaton, scores[len(scores) // 20]))  # 19 of 20 held-out ones pass
 
     def accepts(self, word: str) -> bool:
-        return any(automaton.likelihood(word) >= bound > -20 for automaton, bound in self.known)
+        return any(automaton.likelihood(word) >= bound for automaton, bound in self.known)
 
 
 def spans(text: str, formats: Formats | None) -> list[dict]:

@@ -174,6 +174,7 @@ def learn_formats(docs: DataFrame, examples: int = 1500) -> Formats:
     kind with the smallest hashes fit the automata, so what reaches the driver is bounded.
     """
     found = docs.select(F.explode(credential_spans(F.col("text"))).alias("x")).select("x.kind", "x.value").distinct()
+    found = found.checkpoint()  # so that the texts are searched once, not once a kind
     labelled = {}
     for kind in KINDS[:3]:
         rows = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples)

@@ -27,6 +27,7 @@ BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 "
     "h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("p pre blockquote td li dd".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their end tag.
@@ -154,7 +155,7 @@ def score(root: Node) -> list[Node]:
             if n and not links:
                 # 1 for each 100 characters, 1 for each comma; half to the next holder, then a third ...
                 points = n / 100 + sum(map(item.count, ",،、，"))
-                if holder.tag in PARAGRAPHS or re.fullmatch("h[1-6]", holder.tag):
+                if holder.tag in PARAGRAPHS or holder.tag in HEADINGS:
                     holder = holder.up
                 share = 1
                 while holder is not None:
@@ -195,18 +196,34 @@ def blocks(top: Node) -> list[str]:
 
 
 def extract(html: str | None) -> str:
-    """Main text of one page: the best container and those siblings that read like it."""
+    """Main text of one page: all of the article around the best container.
+
+    The nearest ``article`` or ``main`` is kept whole.  From there up to the outermost
+    one, or to the whole page if there is none, blocks that are mostly links are left
+    out as menus.  Siblings of the outermost one stay if they read like it.
+    """
     root = parse(html or "")
     found = score(root)
     if not found:
         return "\n".join(blocks(root))
     best = max(found, key=lambda x: x.score)
-    kept = []
-    for x in best.up.parts if best.up is not None else [best]:
-        if isinstance(x, str) or x.dropped:
-            continue
+    above = [best]
+    while above[-1].up is not None:
+        above.append(above[-1].up)
+    marked = [i for i, x in enumerate(above) if x.tag in ("article", "main")]
+    whole, top = (marked[0], marked[-1]) if marked else (0, len(above) - 1)
+
+    def alike(x: Node) -> bool:
         prose = x.tag == "p" and x.chars > 80 and x.linked < 0.25 * x.chars
-        if x is best or x.score >= max(1.0, 0.2 * best.score) or prose:
+        return x.score >= max(1.0, 0.2 * best.score) or prose
+
+    for inner, outer in zip(above[whole:top], above[whole + 1 :]):
+        for x in outer.parts:
+            if isinstance(x, Node) and x is not inner and x.tag in BLOCKS and x.tag not in HEADINGS:
+                x.dropped = x.dropped or (2 * x.linked > x.chars and not alike(x))
+    kept = []
+    for x in above[top].up.parts if above[top].up is not None else [above[top]]:
+        if isinstance(x, Node) and not x.dropped and (x is above[top] or x.tag == "h1" or alike(x)):
             kept += blocks(x)
     return "\n".join(kept)
 
@@ -215,8 +232,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every row of ``pages(page_id, url, html)``.
 
     Each page's tag tree is scored: paragraphs pass points for length and commas
-    to their ancestors, discounted by link density; the best container is kept
-    with the siblings that score alike.  Menus, footers, forms, scripts, adverts,
+    to their ancestors, discounted by link density; the article around the best
+    container is kept whole, headings and short blocks included.  Menus, footers, forms, scripts, adverts,
     notices and reader comments are cut out first.  Blocks are joined by line
     breaks.  A null or empty page, or one without text, gives an empty text.
     Repeated rows give repeated results; other columns are ignored.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is never article text.
 DROPPED = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea input "
-    "iframe object svg canvas audio video dialog menu".split()
+    "script style noscript template head title nav footer aside button select textarea input "
+    "label datalist iframe object svg canvas audio video dialog menu".split()
 )
 #: Words in a class, id or role that mark page furniture, adverts, notices and reader comments.
 FURNITURE = frozenset(
@@ -23,8 +23,13 @@ FURNITURE = frozenset(
     "sharing social related recommended recommendations widget pagination pager toolbar masthead "
     "complementary contentinfo dialog search".split()
 )
+#: Those of them that mark elements with much text or articles of their own.
+OTHERS = frozenset(
+    "comment comments comentarios disqus reply replies respond cookie cookies consent related recommended "
+    "recommendations".split()
+)
 BLOCKS = frozenset(
-    "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 "
+    "address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 "
     "h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -45,21 +50,24 @@ TAG = re.compile(
 )
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile("[a-z]+")
+#: Class names that tell what a page has or lacks.
+ABOUT = re.compile(r"(?<![\w-])(?:no|has|with|without)[-_][\w-]+")
 
 
 class Node:
     """An element with its own text runs and child elements in page order."""
 
-    __slots__ = ("tag", "up", "parts", "dropped", "score", "chars", "linked")
+    __slots__ = ("tag", "up", "parts", "dropped", "named", "titled", "score", "chars", "linked", "plain")
 
-    def __init__(self, tag: str, up: Node | None, dropped: bool = False):
-        self.tag, self.up, self.dropped = tag, up, dropped
+    def __init__(self, tag: str, up: Node | None, dropped: bool = False, named: frozenset[str] = frozenset()):
+        self.tag, self.up, self.dropped, self.named = tag, up, dropped, named
+        self.titled = tag == "h1"
         self.parts: list[str | Node] = []
         self.score = 0.0
-        self.chars = self.linked = 0
+        self.chars = self.linked = self.plain = 0
 
 
-def is_furniture(tag: str, attributes: str, up: Node) -> bool:
+def is_dropped(tag: str, attributes: str, up: Node) -> bool:
     if tag in DROPPED:
         return True
     if tag == "header":  # an article's own header holds its headline
@@ -69,10 +77,17 @@ def is_furniture(tag: str, attributes: str, up: Node) -> bool:
             return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
-    if re.search(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none", re.sub(r"[\w-]*-hidden", "", attributes)):
-        return True
+    return bool(
+        re.search(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none", re.sub(r"[\w-]*-hidden", "", attributes))
+    )
+
+
+def furniture_words(tag: str, attributes: str) -> frozenset[str]:
+    """The words of furniture in an element's class, id and role; ``no-comments`` or ``has-sidebar`` name none."""
+    if not attributes or tag in ("html", "body"):
+        return frozenset()
     named = " ".join(x for m in MARKS.findall(attributes) for x in m).lower()
-    return not FURNITURE.isdisjoint(WORDS.findall(named))
+    return FURNITURE.intersection(WORDS.findall(ABOUT.sub(" ", named)))
 
 
 def parse(html: str) -> Node:
@@ -110,7 +125,7 @@ def parse(html: str) -> Node:
                 found = x if x.tag in same else found
                 x = x.up
             at = found.up if found is not None else at
-        node = Node(tag, at, is_furniture(tag, m[3], at))
+        node = Node(tag, at, is_dropped(tag, m[3], at), furniture_words(tag, m[3]))
         at.parts.append(node)
         if tag in RAW:
             lower = lower or html.lower()
@@ -138,6 +153,52 @@ def walk(top: Node) -> Iterator[tuple[str, Node | str, Node]]:
             stack.append((item, iter(item.parts)))
 
 
+def measure(root: Node) -> tuple[list[Node], list[Node]]:
+    """Count the text outside links of all elements; returns those named as furniture, and the articles."""
+    named: list[Node] = []
+    articles: list[Node] = []
+    links = root.plain = 0
+    for what, item, node in walk(root):
+        if what == "open":
+            links += item.tag == "a"
+            item.plain = 0
+        elif what == "text":
+            node.plain += 0 if links else len(item.strip())
+        else:
+            links -= node.tag == "a"
+            if node.up is not None:
+                node.up.plain += node.plain
+                node.up.titled |= node.titled
+            if node.tag == "main" or node.tag == "article" and not node.named:
+                articles.append(node)
+            elif node.named and node.tag != "article":
+                named.append(node)
+    return named, articles
+
+
+def drop_furniture(root: Node) -> None:
+    """Drop the elements named as furniture, but not those that hold the article or most of its text."""
+    named, articles = measure(root)
+    if not named:
+        return
+    # text of others can be longer than the article, and hold articles
+    others = [x for x in named if not OTHERS.isdisjoint(x.named) and not x.titled and x.plain < root.plain]
+    if others:
+        for x in others:
+            x.dropped = True
+        named, articles = measure(root)
+    core, holders = root, set()
+    for tag in ("main", "article"):
+        if same := [x for x in articles if x.tag == tag and x.plain]:
+            x = core = max(same, key=lambda x: x.plain)
+            while x is not None:
+                holders.add(x)
+                x = x.up
+    inside = {item for what, item, _ in walk(core) if what == "open"}
+    for x in named:
+        x.dropped = x not in holders and not (x in inside and 2 * x.plain > core.plain)
+
+
 def score(root: Node) -> list[Node]:
     """Let every paragraph pass points to its ancestors; returns the containers with points."""
     found: list[Node] = []
@@ -203,6 +264,7 @@ def extract(html: str | None) -> str:
     out as menus.  Siblings of the outermost one stay if they read like it.
     """
     root = parse(html or "")
+    drop_furniture(root)
     found = score(root)
     if not found:
         return "\n".join(blocks(root))
@@ -233,8 +295,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Each page's tag tree is scored: paragraphs pass points for length and commas
     to their ancestors, discounted by link density; the article around the best
-    container is kept whole, headings and short blocks included.  Menus, footers, forms, scripts, adverts,
-    notices and reader comments are cut out first.  Blocks are joined by line
+    container is kept whole, headings and short blocks included.  Menus, footers, controls of forms,
+    scripts, adverts, notices and reader comments are cut out first; an element only
+    named like one stays if it holds the article.  Blocks are joined by line
     breaks.  A null or empty page, or one without text, gives an empty text.
     Repeated rows give repeated results; other columns are ignored.
     """

@@ -15,7 +15,9 @@ from flowlens.llm.components import connected_components, spanning_links
 #: Vectors compared at once in one task.
 CHUNK = 1024
 #: Sign bits of a sort key; the rest of the key is one more projection, which tells close vectors apart.
-SIGNS, TAIL = 32, 30
+SIGNS, TAIL = 48, 14
+#: So many vectors or fewer are all compared with each other.
+FEW = 8 * CHUNK
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
@@ -39,10 +41,13 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
+def projections(units: np.ndarray, number: int) -> np.ndarray:
+    return units @ np.random.default_rng(1000 + number).standard_normal((units.shape[1], SIGNS + 1))
+
+
 def sort_keys(units: np.ndarray, number: int) -> np.ndarray:
     """For each vector the signs of random projections, first sign highest, followed by a fine projection."""
-    random = np.random.default_rng(1000 + number).standard_normal((units.shape[1], SIGNS + 1))
-    found = units @ random
+    found = projections(units, number)
     key = np.zeros(len(units), "i8")
     for i in range(SIGNS):
         key = (key << 1) | (found[:, i] > 0)
@@ -50,8 +55,24 @@ def sort_keys(units: np.ndarray, number: int) -> np.ndarray:
     return (key << TAIL) | tail
 
 
-def near_pairs(vectors: DataFrame, least: float, passes: int, window: int) -> DataFrame:
-    """Links ``(a, b)`` among ``vectors(id, unit)`` that connect what the passes find."""
+def signs_needed(number: np.ndarray, key: np.ndarray, i: np.ndarray, border: np.ndarray) -> np.ndarray:
+    """How many first signs a row must share with row ``i`` to lie surely before ``border``; too many if all are shared."""
+    differ = (key[i] ^ key[border]) >> TAIL
+    return np.where(number[i] == number[border], SIGNS + 1 - np.frexp(differ.astype("f8"))[1], 0)
+
+
+def sorted_passes(vectors: DataFrame, least: float, first: int, passes: int, window: int, usual: int) -> DataFrame:
+    """Links ``(a, b)`` found in some passes; with a null ``b``, the log chance ``missed`` that a link of ``a`` was not seen.
+
+    All rows that share more signs with a row than the one ``window`` places away
+    are compared with it.  The farther a vector's projection is from 0, the likelier
+    a link shares its sign.  At the border of a partition, the partition's last row
+    takes the place of the one ``window`` places away.  A row
+    whose links fill the window counts as one that needs the ``usual`` number of signs.
+    """
+    grid = np.linspace(0, 8, 4097)
+    shares = np.log([0.5 + 0.5 * math.erf(x / math.sqrt(2)) for x in grid])  # a normal variable is below x
+    steep = least / math.sqrt(max(1e-12, 1 - least * least))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,33 +84,111 @@ def near_pairs(vectors: DataFrame, least: float, passes: int, window: int) -> Da
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(np.full(len(units), int(size) * passes + number, "i8")),
-                            pa.array(sort_keys(units, number)), same.column(0), same.column(1),
+                            pa.array(sort_keys(units, first + number)), same.column(0), same.column(1),
                         ],
                         ["pass", "key", "id", "unit"],
                     )
 
+    def compared(table: pa.Table, start: int, stop: int) -> pa.RecordBatch:
+        """Links of all rows, and chances of those from ``start`` to ``stop``."""
+        number, key, ids = (table.column(x).to_numpy() for x in ("pass", "key", "id"))
+        full = np.zeros((2, len(ids)), bool)  # the row ``window`` places before or after is a link
+        found, chances = [], [np.zeros((0, SIGNS + 2))]
+        for one in np.unique(number):
+            a, b = np.searchsorted(number, [one, one + 1])
+            units = matrix(table.column("unit").slice(a, b - a), b - a)
+            asked = units[max(start - a, 0) : max(stop - a, 0)]
+            if len(asked):  # the chance that a link shares the first 0, 1, ... signs
+                size = np.abs(projections(asked, first + int(one) % passes)[:, :SIGNS])
+                logs = np.interp(steep * size, grid, shares).cumsum(1)
+                chances.append(np.column_stack([np.ones(len(asked)), np.exp(logs), np.zeros(len(asked))]))
+            for step in range(1, min(window, b - a - 1) + 1):
+                near = np.flatnonzero(np.einsum("ij,ij->i", units[step:], units[:-step]) >= least) + a
+                found += zip(ids[near].tolist(), ids[near + step].tolist())
+                if step == window:
+                    full[0, near + step] = full[1, near] = True
+        links = spanning_links(found)
+        i = np.arange(start, stop)
+        before = signs_needed(number, key, i, np.maximum(i - window, 0))
+        after = signs_needed(number, key, i, np.minimum(i + window, len(ids) - 1))
+        before, after = np.where(full[0, i], usual, before), np.where(full[1, i], usual, after)
+        seen = np.concatenate(chances)[np.arange(len(i)), np.maximum(before, after)]
+        missed = np.log(np.maximum(1 - seen, 1e-30))
+        none = len(links)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array([x for x, _ in links] + ids[i].tolist(), pa.int64()),
+                pa.array([y for _, y in links] + [None] * len(i), pa.int64()),
+                pa.array([None] * none + missed.tolist(), pa.float64()),
+            ],
+            ["a", "b", "missed"],
+        )
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, done = None, 0  # rows whose window is not complete, after those in it that are done
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = table if held is None else pa.concat_tables([held, table])
-            held = table.slice(max(0, table.num_rows - window))
-            number, ids = table.column("pass").to_numpy(), table.column("id").to_numpy()
-            found = []
-            for one in np.unique(number):
-                a, b = np.searchsorted(number, [one, one + 1])
-                units = matrix(table.column("unit").slice(a, b - a), b - a)
-                for step in range(1, min(window, b - a - 1) + 1):
-                    near = np.flatnonzero(np.einsum("ij,ij->i", units[step:], units[:-step]) >= least) + a
-                    found += zip(ids[near].tolist(), ids[near + step].tolist())
-            links = spanning_links(found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x for x, _ in links], pa.int64()), pa.array([y for _, y in links], pa.int64())], ["a", "b"]
-            )
+            stop = max(done, table.num_rows - window)
+            yield compared(table, done, stop)
+            cut = max(0, stop - window)
+            held, done = table.slice(cut), stop - cut
+        if held is not None:
+            yield compared(held, done, held.num_rows)
 
     rows = vectors.select("id", "unit").mapInArrow(keyed, "pass long, key long, id long, unit array<double>")
     ordered = rows.repartitionByRange("pass", "key", "id").sortWithinPartitions("pass", "key", "id")
-    return ordered.mapInArrow(windows, "a long, b long")
+    return ordered.mapInArrow(windows, "a long, b long, missed double")
+
+
+def all_pairs(vectors: DataFrame, count: int, least: float) -> DataFrame:
+    """Links ``(a, b)`` that connect what links among ``count`` vectors, each compared with all others in blocks."""
+    n = max(1, -(-count // CHUNK))
+    block, other = F.pmod(F.hash("id"), F.lit(n)), F.col("other")
+    rows = vectors.select("id", "unit", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("other"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        units, ids = matrix(rows.column("unit"), rows.num_rows), rows.column("id").to_numpy()
+        near, new = units @ units.T >= least, np.ones(len(ids), bool)
+        a, b = [], []
+        for i in range(len(ids)):
+            work = [i] if new[i] else []
+            new[i] = False
+            while work:
+                x = work.pop()
+                found = np.flatnonzero(near[x] & new)
+                new[found] = False
+                work += found.tolist()
+                a += [ids[x]] * len(found)
+                b += ids[found].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return rows.select(
+        F.size("unit").alias("length"), F.least("block", other).alias("i"), F.greatest("block", other).alias("j"), "id", "unit"
+    ).groupBy("length", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def near_pairs(vectors: DataFrame, least: float, missed: float, window: int, passes: int = 10) -> DataFrame:
+    """Links ``(a, b)`` among ``vectors(id, unit)`` that connect what is found.
+
+    ``passes`` passes at a time are made over the vectors of which a link may still
+    be missed with a chance above ``missed``, until few are left to compare directly.
+    A link is sought until one of its ends is settled.  The window doubles when
+    neighbourhoods are so crowded that less than half of the vectors are settled.
+    """
+    rest, first, links = vectors.select("id", "unit", F.lit(0.0).alias("so_far")), 0, None
+    while (count := rest.count()) > FEW:
+        usual = min(SIGNS, math.ceil(math.log2(max(1, count / window))) + 1)
+        found = sorted_passes(rest, least, first, passes, window, usual).checkpoint()
+        pairs = found.where("b IS NOT NULL").select("a", "b")
+        links = pairs if links is None else links.union(pairs)
+        chances = found.where("b IS NULL").groupBy(F.col("a").alias("id")).agg(F.sum("missed").alias("more"))
+        rest = rest.join(chances, "id").select("id", "unit", (F.col("so_far") + F.col("more")).alias("so_far"))
+        rest = rest.where(F.col("so_far") > math.log(missed)).checkpoint()
+        first += passes
+        window *= 1 if 2 * rest.count() < count else 2
+    pairs = all_pairs(rest, count, least)
+    return pairs if links is None else links.union(pairs)
 
 
 def count_links(members: DataFrame, least: float) -> DataFrame:
@@ -144,15 +243,16 @@ def count_links(members: DataFrame, least: float) -> DataFrame:
     )
 
 
-def link_near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = 20, window: int = 32) -> DataFrame:
+def link_near_vectors(vectors: DataFrame, least: float = 0.95, missed: float = 1e-4, window: int = 32) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors(vec_id, embedding)``.
 
     Each pass sorts all vectors by the concatenated signs of random projections
     and compares each with its ``window`` neighbours; pairs of cosine ``least`` or
     more, in double precision, are links, and those of all passes are united.
-    Links within the components so found are then counted exactly.  A pair that is alone
-    in its neighbourhood is missed with a chance that falls by half or more a pass; with
-    many more vectors, take more passes.
+    Links within the components so found are then counted exactly.  How crowded each
+    vector's neighbourhood is decides how many passes it takes part in: a link is missed
+    with a chance of at most ``missed``, however large the table, and up to ``FEW``
+    vectors are compared in full.
 
     Equal vectors are compared once.  A vector that is null, zero, or holds nulls or
     non-finite numbers links with nothing, as do vectors of different lengths
@@ -163,7 +263,7 @@ def link_near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = 20,
     classes = rows.where("unit IS NOT NULL AND vec_id IS NOT NULL").groupBy("unit").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")
     ).checkpoint()
-    components = connected_components(near_pairs(classes, least, passes, window))
+    components = connected_components(near_pairs(classes, least, missed, window))
     members = classes.join(components.toDF("id", "component"), "id")
     links = count_links(members, least).groupBy("id").agg(F.max("links").alias("links"))
     found = classes.join(components.toDF("id", "component"), "id", "left").join(links, "id", "left").select(

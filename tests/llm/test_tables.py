@@ -8,6 +8,7 @@ from collections import Counter
 from math import comb
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from flowlens.llm.components import connected_components
@@ -95,6 +96,21 @@ def test_near_vectors_equal_brute_force(spark):
     assert link_near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_near_vectors_in_a_crowded_topic(spark):
+    rng = np.random.default_rng(8)
+
+    def around(centres, cosine):  # vectors at this cosine to the given ones
+        other = rng.standard_normal(centres.shape)
+        other -= (other * centres).sum(1, keepdims=True) * centres
+        return cosine * centres + (1 - cosine**2) ** 0.5 * other / np.linalg.norm(other, axis=1)[:, None]
+
+    topic = around(np.repeat(np.eye(1, 64), 12000, 0), 0.8**0.5)  # cosine 0.8 among each other
+    rows = np.concatenate([topic, around(topic[:1000], 0.951)])
+    ids = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(rows)), "embedding": rows.tolist()}))
+    found = {r.vec_id: r.component_id for r in link_near_vectors(ids).where("n_links > 0").collect()}
+    assert sum(found.get(12000 + i) == found.get(i, -1) for i in range(1000)) >= 998
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(k, n) for n in (1, 10, 400, 3000) for k in (0, 1, 5, 20) if k < 0.0125 * n or k == 0]
     rows = spark.createDataFrame(cases, "k long, n long").withColumn("p", binomial_tail(F.col("k"), F.col("n"), 0.0125))

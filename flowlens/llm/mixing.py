@@ -70,7 +70,9 @@ def mix_sources(
     the source in whose part of the cumulative weights the point i * golden ratio
     (mod 1) falls, so any stretch of the mix is near the weights.  A source's n-th
     slot takes the n-th block of its documents in shuffled order, from the start
-    again after the last, at most ``most`` times.  ``taken`` counts the words the
+    again after the last, at most ``most`` times.  A source whose target is below 64
+    slots gives exactly its target, in the same order, so that none is left out by
+    chance.  ``taken`` counts the words the
     mix takes of a document, repeats included.
 
     Null sources form one source.  Null and empty texts have size 0 and are taken
@@ -103,11 +105,17 @@ def mix_sources(
     )
     # a schedule by the golden ratio stays within a few slots of the weights, so the rest is never taken
     rounds = rounds.where("a < target + 64 * block")
-    parts = rounds.select("*", F.explode(F.expr("sequence(a div block, (a + size - 1) div block)")).alias("n")).select(
+    few = F.col("target") < 64 * F.col("block")  # too few slots to meet the target by
+    whole = F.round("target").cast("long")
+    exact = rounds.where(few & (F.col("a") < whole)).select(
+        "place", "start", "doc_id", "mixed", "size", (F.least(F.col("a") + F.col("size"), whole) - F.col("a")).alias("words")
+    )
+    parts = rounds.where(~few).select("*", F.explode(F.expr("sequence(a div block, (a + size - 1) div block)")).alias("n")).select(
         "doc_id", "mixed", "size", "place", "start", "n",
         F.expr("least(a + size, (n + 1) * block) - greatest(a, n * block)").alias("words"),
     )
-    taken = parts.join(schedule, ["place", "n"]).groupBy("place", "start", "doc_id", "mixed", "size").agg(
+    by_slot = parts.join(schedule, ["place", "n"]).select(*exact.columns)
+    taken = by_slot.union(exact).groupBy("place", "start", "doc_id", "mixed", "size").agg(
         F.sum("words").alias("taken")
     ).withColumnsRenamed({x: f"_{x}" for x in ("place", "start", "doc_id", "mixed", "size")})
     same = (F.col("place") == F.col("_place")) & (F.col("start") == F.col("_start")) & (F.col("size") == F.col("_size"))

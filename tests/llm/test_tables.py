@@ -171,6 +171,13 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0)).count() == mix_sources(docs.where("doc_id = 1000")).count() - 1 == 0
 
 
+def test_mix_takes_small_sources_of_a_large_corpus(spark):
+    rows = [(i, "w " * 5000, "large") for i in range(40)] + [(100 + i, "w " * 100, f"small {i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    found = {r.doc_id: r.taken for r in mix_sources(docs, slots=256).collect()}
+    assert all(found[100 + i] == 300 for i in range(12))
+
+
 def test_url_rules(spark):
     entries = [("net/*", "block"), ("example.net/en/*", "allow"), ("example.com/de/*", "block"), ("bad.org/x?a=1&b=2", "block"), ("example.net/en/long-page", "block")]
     cases = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.alignment import align_tokenizers
 from flowlens.llm.bpe import encode_and_decode
 from flowlens.llm.credentials import KINDS, find_credentials
 from flowlens.llm.main_text import extract_main_text
@@ -13,8 +14,10 @@ from flowlens.llm.near_documents import link_near_documents
 from flowlens.llm.near_vectors import link_near_vectors
 from flowlens.llm.pieces import tokenizer_file
 from flowlens.llm.quality_rules import add_signals, judge_quality
+from flowlens.llm.repeated_passages import remove_repeated_passages
 from flowlens.llm.token_counts import count_tokens
 from flowlens.llm.token_files import new_folder, read_token_files, write_token_files
+from flowlens.llm.vector_codes import codebooks_checksum, compress_vectors
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -88,3 +91,23 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def document_links(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return link_near_documents(read(spark, tables, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return align_tokenizers(
+        read(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes of 16 bytes for all embeddings, with their errors and the codebooks' checksum."""
+    codes, codebooks = compress_vectors(read(spark, tables, "embeddings"))
+    return codes.withColumn("codebooks_sha256", F.lit(codebooks_checksum(codebooks)))
+
+
+def passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document that an earlier one holds in the same passage, and a checksum of the rest."""
+    return remove_repeated_passages(read(spark, tables, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )

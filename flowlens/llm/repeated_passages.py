@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from flowlens.llm.near_documents import SPACE, STEP, mix, powers
 
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
-#: Stands for a word of no phrase.
-OTHER = "\0"
 
 
 def phrase_hashes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -57,36 +55,47 @@ def in_order(table: pa.Table) -> tuple[list[int | None], list[str]]:
     return [x for x, _ in rows], [x for _, x in rows]
 
 
+def word_signs(words: list[str]) -> str:
+    """One of 255 characters for each word.
+
+    Automata search their nodes' branches one by one, so few signs make them
+    fast; words that share a sign are told apart afterwards.
+    """
+    signs: dict[str, str] = {}
+    for word in words:
+        if word not in signs:
+            signs[word] = chr(1 + len(signs) % 255)
+    return "".join(map(signs.__getitem__, words))
+
+
 class Phrases:
-    """An automaton over phrases; each word is one character.  It finds where a text repeats an earlier document."""
+    """An automaton over the phrases that start at ``places`` of ``words``, each known from a first document."""
 
-    def __init__(self, phrases: list[list[str]], firsts: list[int], length: int):
+    def __init__(self, words: list[str], signs: str, places: list[int], firsts: list[int], length: int):
         import ahocorasick
 
-        self.length, self.codes = length, {}
-        codes = (chr(i) for i in range(1, 0x110000) if not 0xD800 <= i < 0xE000)
-        for word in {x for phrase in phrases for x in phrase}:
-            self.codes[word] = next(codes)
+        self.words, self.signs, self.length = words, signs, length
+        alike: dict[str, list[tuple[int, int]]] = {}
+        for place, first in zip(places, firsts):
+            alike.setdefault(signs[place : place + length], []).append((place, first))
         self.automaton = ahocorasick.Automaton()
-        for phrase, first in zip(phrases, firsts):
-            self.automaton.add_word("".join(map(self.codes.__getitem__, phrase)), first)
+        for key, phrases in alike.items():
+            self.automaton.add_word(key, phrases)
         self.automaton.make_automaton()
 
-    def covered(self, words: list[str], doc_id: int) -> np.ndarray | None:
-        """Which words lie in a phrase first seen in a document before ``doc_id``; None if there are none."""
-        get = self.codes.get
-        text = "".join([get(x, OTHER) for x in words])
-        ends = [end for end, first in self.automaton.iter(text) if first < doc_id]
-        if not ends:
-            return None
-        change = np.zeros(len(words) + 1, "i8")
-        change[np.array(ends) + 1] -= 1
-        change[np.array(ends) + 1 - self.length] += 1
-        return change[:-1].cumsum() > 0
+    def ends(self, start: int, stop: int, doc_id: int) -> list[int]:
+        """Where phrases end between ``start`` and ``stop`` that were first seen in a document before ``doc_id``."""
+        words, length, found = self.words, self.length, []
+        for end, phrases in self.automaton.iter(self.signs, start, stop):
+            for place, first in phrases:
+                if first < doc_id and words[place : place + length] == words[end + 1 - length : end + 1]:
+                    found.append(end)
+                    break
+        return found
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 13, block_bytes: int = 4 << 20, bucket_phrases: int = 4_000_000, shard: int = 80_000
+    docs: DataFrame, length: int = 13, block_bytes: int = 4 << 20, bucket_phrases: int = 4_000_000, shard: int = 200_000
 ) -> DataFrame:
     """Remove what each text of ``docs(doc_id, text)`` shares with a document of smaller id.
 
@@ -102,8 +111,8 @@ def remove_repeated_passages(
        found in several documents and send them back to their blocks with the
        first document of all.
     3. Each block compiles its repeated phrases into automata of at most ``shard``
-       phrases, through which all its texts are streamed.  The automata compare
-       words, so they find each phrase wherever it stands in the block.
+       phrases, through which all its texts are streamed.  They find each phrase
+       wherever it stands in the block; its words are then compared.
 
     A phrase takes a row for each block at most, however many copies there are.
     Hash and bucket together tell phrases apart by over 64 bits.  A null text has no words.
@@ -164,27 +173,28 @@ def remove_repeated_passages(
 
     def removed(block: pa.Table, found: pa.Table) -> pa.Table:
         ids, texts = in_order(block)
-        words = list(map(_WORDS, texts))
-        gone: list[np.ndarray | None] = [None] * len(words)
+        own = list(map(_WORDS, texts))
+        words = [x for y in own for x in y]
+        stops = np.cumsum(list(map(len, own))).tolist()
+        change = np.zeros(len(words) + 1, "i8")
         if found.num_rows:
-            every = [x for own in words for x in own]
             places, firsts = (
-                np.frombuffer(b"".join(found.column(x).to_pylist()), t) for x, t in (("places", "<u4"), ("firsts", "i8"))
+                np.frombuffer(b"".join(found.column(x).to_pylist()), t).tolist() for x, t in (("places", "<u4"), ("firsts", "i8"))
             )
-            order = np.argsort(places)  # neighbouring phrases share words
-            places, firsts = places[order].tolist(), firsts[order].tolist()
+            signs = word_signs(words)
             for i in range(0, len(places), shard):
-                phrases = Phrases([every[x : x + length] for x in places[i : i + shard]], firsts[i : i + shard], length)
-                for k, (doc_id, own) in enumerate(zip(ids, words)):
-                    if doc_id is not None and len(own) >= length:
-                        more = phrases.covered(own, doc_id)
-                        if more is not None:
-                            gone[k] = more if gone[k] is None else gone[k] | more
-        kept = [" ".join(own if x is None else compress(own, ~x)) for own, x in zip(words, gone)]
-        counts = [0 if x is None else int(x.sum()) for x in gone]
+                phrases = Phrases(words, signs, places[i : i + shard], firsts[i : i + shard], length)
+                for doc_id, start, stop in zip(ids, [0, *stops], stops):
+                    if doc_id is not None and stop - start >= length:
+                        ends = np.array(phrases.ends(start, stop, doc_id), "i8")
+                        change[ends + 1 - length] += 1
+                        change[ends + 1] -= 1
+        stay = change[:-1].cumsum() == 0
+        removed = np.concatenate([[0], (~stay).cumsum()])
+        kept = [" ".join(compress(x, stay[stop - len(x) : stop])) for x, stop in zip(own, stops)]
         return pa.table({
-            "doc_id": pa.array(ids, pa.int64()), "n_words": pa.array(map(len, words), pa.int64()),
-            "n_removed": pa.array(counts, pa.int64()), "kept": pa.array(kept, pa.string()),
+            "doc_id": pa.array(ids, pa.int64()), "n_words": pa.array(map(len, own), pa.int64()),
+            "n_removed": pa.array(removed[stops] - removed[[0, *stops[:-1]]]), "kept": pa.array(kept, pa.string()),
         })
 
     sent_columns = "bucket long, block long, inside boolean, n long, hashes binary, places binary, low long, firsts binary"

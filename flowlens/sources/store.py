@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.operators.prepare import EVENT_COLUMNS, events_with_flags
-from flowlens.session import checkpoint_dir
+from flowlens.session import checkpoint_dir, path_exists
 from flowlens.sources.tables import header_flags
 
 STORED_COLUMNS = EVENT_COLUMNS + ["cost", "note"]
@@ -42,12 +42,6 @@ MANIFEST_SCHEMA = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _utc_now() -> str:
     """Time of a manifest entry, the same whatever the zone of the machine that writes it."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
@@ -63,7 +57,7 @@ class LogStore:
     # -- reading -----------------------------------------------------------
     def manifest_entries(self) -> DataFrame:
         path = f"{self.root}/manifest"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return self.spark.read.schema(MANIFEST_SCHEMA).option("basePath", path).parquet(path)
 
@@ -81,7 +75,7 @@ class LogStore:
     def events(self) -> DataFrame:
         """Stored events of every stored log (from the run that stored it)."""
         path = f"{self.root}/events"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], EVENTS_SCHEMA).select(*STORED_COLUMNS)
         ev = self.spark.read.schema(EVENTS_SCHEMA).option("basePath", path).parquet(path)
         live = self.current().select("log_id", "run")
@@ -125,7 +119,7 @@ class LogStore:
             f"{self.root}/events/run={run}")
         n_lines = rows.groupBy("log_id").agg(F.count(F.lit(1)).alias("n_events"))
         written = spark.read.schema(EVENTS_SCHEMA).parquet(f"{self.root}/events/run={run}") \
-            if _exists(spark, f"{self.root}/events/run={run}") else None
+            if path_exists(spark, f"{self.root}/events/run={run}") else None
         n_cases = (written.select("log_id", "case_id").distinct().groupBy("log_id")
                    .agg(F.count(F.lit(1)).alias("n_cases")) if written is not None
                    else spark.createDataFrame([], "log_id string, n_cases bigint"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.timestamps import US_PER_HOUR, US_PER_MIN, US_PER_SEC, micros_between
+from flowlens.operators.quantiles import value_summary
 from flowlens.operators.sequence import CASE_KEYS
 from flowlens.operators.stats import exact_sum, scaled, scaled_mean
 
@@ -50,14 +51,14 @@ def activity_performance(events: DataFrame) -> DataFrame:
 
 def activity_duration_stats(events: DataFrame) -> DataFrame:
     """Per label, in seconds: count, mean, median, min, max and total of non-null durations."""
-    sec = F.col("duration_us") / F.lit(US_PER_SEC)
-    return _by_label(events).agg(
-        F.count("duration_us").alias("n"),
-        scaled_mean(exact_sum("duration_us"), F.count("duration_us"), US_PER_SEC).alias("mean_sec"),
-        F.percentile(sec, 0.5).alias("median_sec"),
-        (F.min("duration_us") / F.lit(US_PER_SEC)).alias("min_sec"),
-        (F.max("duration_us") / F.lit(US_PER_SEC)).alias("max_sec"),
-        F.coalesce(scaled(exact_sum("duration_us"), US_PER_SEC), F.lit(0.0)).alias("total_sec"),
+    labelled = events.where(F.col("event").isNotNull())
+    return value_summary(labelled, ["log_id", "event"], "duration_us", [0.5], US_PER_SEC).select(
+        "log_id", "event", F.col("n_values").alias("n"),
+        scaled_mean(F.col("total"), F.col("n_values"), US_PER_SEC).alias("mean_sec"),
+        F.col("q")[0].alias("median_sec"),
+        (F.col("least") / F.lit(US_PER_SEC)).alias("min_sec"),
+        (F.col("most") / F.lit(US_PER_SEC)).alias("max_sec"),
+        F.coalesce(scaled(F.col("total"), US_PER_SEC), F.lit(0.0)).alias("total_sec"),
     )
 
 
@@ -67,17 +68,13 @@ def activity_contribution(events: DataFrame) -> DataFrame:
     Groups by the coarse ``activity`` column; activities with no duration at
     all are left out.  ``n_cases`` counts cases over all the activity's events.
     """
-    hours = F.col("duration_us") / F.lit(US_PER_HOUR)
-    q = F.percentile(hours, F.array(F.lit(0.5), F.lit(0.9)))
-    agg = _by_label(events, "activity").agg(
-        F.count("duration_us").alias("n_dur"),
-        scaled(exact_sum("duration_us"), US_PER_HOUR).alias("total_hours"),
-        scaled_mean(exact_sum("duration_us"), F.count("duration_us"), US_PER_HOUR).alias("mean_hours"),
-        q.alias("q"),
-        F.count_distinct("case_id").alias("n_cases"),
-    )
-    return agg.where(F.col("n_dur") > 0).select(
-        "log_id", "activity", "total_hours", "mean_hours",
+    labelled = events.where(F.col("activity").isNotNull())
+    keys = ["log_id", "activity"]
+    times = value_summary(labelled, keys, "duration_us", [0.5, 0.9], US_PER_HOUR).where("n_values > 0")
+    cases = labelled.groupBy(*keys).agg(F.count_distinct("case_id").alias("n_cases"))
+    return times.join(cases, keys).select(
+        *keys, scaled(F.col("total"), US_PER_HOUR).alias("total_hours"),
+        scaled_mean(F.col("total"), F.col("n_values"), US_PER_HOUR).alias("mean_hours"),
         F.col("q")[0].alias("median_hours"), F.col("q")[1].alias("p90_hours"), "n_cases")
 
 
@@ -143,15 +140,16 @@ def log_summary(events_flagged: DataFrame) -> DataFrame:
         F.first("has_user").alias("has_user"),
         F.first("has_system").alias("has_system"),
     )
-    span_min = F.col("span_us") / F.lit(US_PER_MIN)
+    spans = value_summary(per_case, ["log_id"], "span_us", [0.5], US_PER_MIN).select(
+        "log_id",
+        F.round(scaled_mean(F.col("total"), F.col("n_values"), US_PER_MIN), 2).alias("mean_span_min"),
+        F.round(F.col("q")[0], 2).alias("median_span_min"))
     per_log = per_case.groupBy("log_id").agg(
         F.count(F.lit(1)).alias("n_cases"),
         F.sum("n").alias("n_events"),
-        F.round(scaled_mean(exact_sum("span_us"), F.count("span_us"), US_PER_MIN), 2).alias("mean_span_min"),
-        F.round(F.percentile(span_min, 0.5), 2).alias("median_span_min"),
         F.first("has_user").alias("has_user"),
         F.first("has_system").alias("has_system"),
-    )
+    ).join(spans, "log_id")
     users = events_flagged.where(F.col("user_name").isNotNull()).select("log_id", "user_name").distinct() \
         .groupBy("log_id").agg(F.count(F.lit(1)).alias("u"))
     systems = events_flagged.where(F.col("system_name").isNotNull()).select("log_id", "system_name") \

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.timestamps import US_PER_MIN, US_PER_SEC, micros_between
+from flowlens.operators.quantiles import value_summary
 from flowlens.operators.sequence import (
     CASE_KEYS, DEFAULT_OPTIONS, SequenceOptions, case_sequence, case_variants, order_key,
 )
@@ -83,13 +84,13 @@ def waiting_times(trans: DataFrame) -> DataFrame:
 
 def performance_dfg(trans: DataFrame) -> DataFrame:
     """Per edge: frequency and mean, median, min, max waiting seconds."""
-    wait_sec = F.col("wait_us") / F.lit(US_PER_SEC)
-    return trans.groupBy(*EDGE_KEYS).agg(
-        F.count(F.lit(1)).alias("frequency"),
-        scaled_mean(exact_sum("wait_us"), F.count("wait_us"), US_PER_SEC).alias("mean_wait_sec"),
-        F.percentile(wait_sec, 0.5).alias("median_wait_sec"),
-        (F.min("wait_us") / F.lit(US_PER_SEC)).alias("min_wait_sec"),
-        (F.max("wait_us") / F.lit(US_PER_SEC)).alias("max_wait_sec"),
+    return value_summary(trans, EDGE_KEYS, "wait_us", [0.5], US_PER_SEC).select(
+        *EDGE_KEYS,
+        F.col("n_rows").alias("frequency"),
+        scaled_mean(F.col("total"), F.col("n_values"), US_PER_SEC).alias("mean_wait_sec"),
+        F.col("q")[0].alias("median_wait_sec"),
+        (F.col("least") / F.lit(US_PER_SEC)).alias("min_wait_sec"),
+        (F.col("most") / F.lit(US_PER_SEC)).alias("max_wait_sec"),
     )
 
 

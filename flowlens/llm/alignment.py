@@ -202,16 +202,18 @@ def align_tokenizers(
             for x in batch.column("pairs"):
                 place = np.searchsorted(pair, np.frombuffer(x.as_py(), "i8"))
                 scores.append((len(place), int(best[place].sum()), int(n[place].sum())))
-            arrays = [batch.column(x) for x in ("key", "times", "n_a", "n_b", "groups")]
+            arrays = [batch.column(x) for x in ("key", "n_a", "n_b", "groups")]
             arrays += [pa.array(x, pa.int64()) for x in (zip(*scores) if scores else [[]] * 3)]
-            yield pa.RecordBatch.from_arrays(arrays, ["key", "times", "n_a", "n_b", "groups", *counts_of_links])
+            yield pa.RecordBatch.from_arrays(arrays, ["key", "n_a", "n_b", "groups", *counts_of_links])
 
     counts_of_links = ["n_links", "n_best", "count_sum"]
-    measures = aligned.mapInArrow(
-        scored, "key binary, times long, n_a long, n_b long, groups string, n_links long, n_best long, count_sum long"
-    ).select("key", "times", F.struct("n_a", "n_b", *counts_of_links, "groups").alias("m"))
-    often = measures.where(F.col("times") > hot).select("key", F.col("m").alias("often"))
-    seldom = measures.where(F.col("times") <= hot).select("key", F.col("m").alias("seldom"))
+
+    def measures(texts: DataFrame, name: str) -> DataFrame:
+        kinds = "key binary, n_a long, n_b long, groups string, n_links long, n_best long, count_sum long"
+        return texts.mapInArrow(scored, kinds).select("key", F.struct("n_a", "n_b", *counts_of_links, "groups").alias(name))
+
+    often = measures(aligned.where(F.col("times") > hot), "often")
+    seldom = measures(aligned.where(F.col("times") <= hot), "seldom")
     rows = docs.select("doc_id", F.when(F.col("text") != "", key).alias("key"))
     rows = rows.join(often if spell_groups else F.broadcast(often), "key", "left")
     rows = rows.withColumn("key", F.when(F.col("often").isNull(), F.col("key"))).join(seldom, "key", "left")

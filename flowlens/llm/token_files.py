@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,6 +20,9 @@ from flowlens.session import checkpoint_dir
 CODE_LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype("u1") + 1
 
 
+_LINES = re.compile(r"(?<=\S)(?=\n)").split
+
+
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """``(control, data)``: each rank in as few bytes as it needs, little-endian; 2 control bits give their number."""
     ranks = ranks.astype("<u4")
@@ -57,11 +61,12 @@ class Ids(dict):
         self.letters = letter_table(self.tokenizer) | {ord(" "): "Ġ"}  # how byte-level tokenizers write a space
 
     def __missing__(self, piece: str) -> bytes:
-        line = piece.find("\n", 1)
+        # no token reaches from other characters into white space, and a line's end and the next one's start seldom meet again
+        lines = _LINES(piece) if "\n" in piece[1:] else [piece]
+        if len(lines) > 1:
+            return b"".join(map(self.__getitem__, lines))
         if ends_in_mark(piece):
             ids = self[piece[:-1]] + self[piece[-1]]
-        elif line > 0 and not piece[line - 1].isspace():  # no token reaches from other characters into white space
-            return self[piece[:line]] + self[piece[line:]]  # a line's end and the next one's start seldom meet again
         elif piece[0] == "\n" and is_word(piece[1:]):
             ids = self["\n"] + self[piece[1:]]
         elif is_word(piece[piece[0] == " " :]):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from flowlens.functions.timestamps import US_PER_MIN, US_PER_SEC, micros_between
 from flowlens.operators.quantiles import value_summary
 from flowlens.operators.sequence import (
-    CASE_KEYS, DEFAULT_OPTIONS, SequenceOptions, case_sequence, case_variants, order_key,
+    CASE_KEYS, DEFAULT_OPTIONS, SequenceOptions, case_sequence, chunked_variants, hot_cases, order_key,
+    small_case_variants, with_chunks,
 )
 from flowlens.operators.stats import exact_sum, scaled_mean
 
@@ -161,6 +162,49 @@ def top_variant_cases(variants: DataFrame, top: DataFrame) -> DataFrame:
         .select("log_id", "case_id", "rank")
 
 
+#: So many first labels decide the order of most variants.
+HEAD = 1000
+
+
+def ranked_variants(
+    events: DataFrame, k: int = 3, label_col: str = "event", options: SequenceOptions = DEFAULT_OPTIONS
+) -> tuple[DataFrame, DataFrame]:
+    """The top ``k`` variants of each log as in ``top_variants``, and their cases as in ``top_variant_cases``.
+
+    A catch-all case can be too long for one array.  Cases above ``chunk_rows``
+    are therefore told apart by fingerprints: sums over hashes of each label with its position,
+    which merge from any parts of a case.  Only their first labels
+    compete for a rank; of those that may reach one, a single case is built as an array.
+    """
+    hot = hot_cases(events, options)
+    if hot is None:
+        variants = small_case_variants(events, label_col)
+        top = top_variants(variants, k)
+        return top, top_variant_cases(variants, top)
+    long = events.join(hot.select(*CASE_KEYS), CASE_KEYS, "left_semi")
+    small = small_case_variants(events.join(hot.select(*CASE_KEYS), CASE_KEYS, "left_anti"), label_col)
+    prints = [F.sum(F.xxhash64(F.lit(x), "position", label_col, F.isnull(label_col)).cast("decimal(20,0)")) for x in (1, 2)]
+    head = F.collect_list(F.when(F.col("position") <= HEAD, F.struct("position", F.col(label_col).alias("label"))))
+    traced = case_sequence(long, label_col, options=options).groupBy(*CASE_KEYS).agg(
+        F.struct(F.count(F.lit(1)), *prints).cast("string").alias("print"),
+        F.transform(F.sort_array(head), lambda x: x["label"]).alias("variant")).checkpoint()
+    kinds = traced.groupBy("log_id", "print").agg(
+        F.count(F.lit(1)).alias("n_cases"), F.min("case_id").alias("case_id"), F.first("variant").alias("variant"))
+    kept = top_variants(small, k).select(
+        "log_id", F.lit(None).cast("string").alias("print"), "n_cases", F.lit(None).cast("string").alias("case_id"), "variant")
+    order = Window.partitionBy("log_id").orderBy(F.col("n_cases").desc(), F.slice("variant", 1, HEAD))
+    rivals = kept.unionByName(kinds).withColumn("r", F.rank().over(order)).where(F.col("r") <= k).drop("r").checkpoint()
+    chosen = rivals.where("print IS NOT NULL").drop("variant")
+    parts = with_chunks(long.join(chosen.select(*CASE_KEYS), CASE_KEYS, "left_semi"), hot, options)
+    built = chunked_variants(parts, label_col).join(chosen, CASE_KEYS)
+    final = Window.partitionBy("log_id").orderBy(F.col("n_cases").desc(), F.col("variant").asc())
+    top = rivals.where("print IS NULL").unionByName(built).withColumn("rank", F.row_number().over(final))
+    top = top.where(F.col("rank") <= k).checkpoint()
+    cases = top_variant_cases(small, top.where("print IS NULL")).unionByName(
+        traced.join(top.select("log_id", "print", "rank"), ["log_id", "print"]).select(*CASE_KEYS, "rank"))
+    return top.select("log_id", "rank", "variant", "n_cases"), cases
+
+
 def process_map(events: DataFrame, label_col: str = "event", top_k: int | None = 3,
                 min_freq: int | None = 10, pairs: DataFrame | None = None,
                 options: SequenceOptions = DEFAULT_OPTIONS) -> tuple[DataFrame, DataFrame]:
@@ -179,7 +223,7 @@ def process_map(events: DataFrame, label_col: str = "event", top_k: int | None =
         steps = F.size("variant") - 1
         hops = F.zip_with(F.slice("variant", 1, steps), F.slice("variant", 2, steps),
                           lambda a, b: F.struct(a.alias("source"), b.alias("target")))
-        top = top_variants(case_variants(events, label_col, options), top_k)
+        top, _ = ranked_variants(events, top_k, label_col, options)
         graph = top.select("log_id", "n_cases", F.explode(hops).alias("hop")).where(
             "hop.source IS NOT NULL AND hop.target IS NOT NULL"
         ).groupBy("log_id", "hop.source", "hop.target").agg(F.sum("n_cases").alias("frequency"))

@@ -251,12 +251,21 @@ def case_variants(
     Sorting happens per case, or per chunk for hot cases whose sorted chunk
     arrays are then concatenated in chunk order.
     """
-    key = order_key(label_col)
     hot = hot_cases(events, options)
     if hot is None:
-        return events.groupBy(*CASE_KEYS).agg(
-            F.transform(F.sort_array(F.collect_list(key)), lambda s: s["label"]).alias("variant"))
-    chunked = with_chunks(events, hot, options)
+        return small_case_variants(events, label_col)
+    return chunked_variants(with_chunks(events, hot, options), label_col)
+
+
+def small_case_variants(events: DataFrame, label_col: str = "event") -> DataFrame:
+    """Variants of cases that each fit a task."""
+    labels = F.transform(F.sort_array(F.collect_list(order_key(label_col))), lambda s: s["label"])
+    return events.groupBy(*CASE_KEYS).agg(labels.alias("variant"))
+
+
+def chunked_variants(chunked: DataFrame, label_col: str = "event") -> DataFrame:
+    """Variants of cases cut into chunks by ``with_chunks``."""
+    key = order_key(label_col)
     parts = chunked.groupBy(*CASE_KEYS, "chunk").agg(
         F.transform(F.sort_array(F.collect_list(key)), lambda s: s["label"]).alias("part"))
     return parts.groupBy(*CASE_KEYS).agg(

@@ -107,12 +107,11 @@ def case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_variants(spark: SparkSession, tables_dir: str, k: int = TOP_VARIANTS) -> DataFrame:
-    return D.top_variants(variants_of(events(spark, tables_dir), options=sequence_options(spark, tables_dir)), k)
+    return D.ranked_variants(events(spark, tables_dir), k, options=sequence_options(spark, tables_dir))[0]
 
 
 def top_variant_cases(spark: SparkSession, tables_dir: str, k: int = TOP_VARIANTS) -> DataFrame:
-    variants = variants_of(events(spark, tables_dir), options=sequence_options(spark, tables_dir))
-    return D.top_variant_cases(variants, D.top_variants(variants, k))
+    return D.ranked_variants(events(spark, tables_dir), k, options=sequence_options(spark, tables_dir))[1]
 
 
 def start_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

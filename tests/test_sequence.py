@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from flowlens.operators.discovery import transitions
+from flowlens.operators import discovery
+from flowlens.operators.discovery import ranked_variants, transitions
 from flowlens.operators.sequence import SequenceOptions, case_sequence, case_variants, hot_cases
 from flowlens.plans.common import events
 
@@ -76,3 +78,26 @@ def test_case_order_puts_null_starts_last_and_breaks_ties_by_line(spark):
     timed = [(r.start_ts, r.event_seq) for r in rows if r.start_ts is not None]
     assert timed == sorted(timed)
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+
+
+@pytest.mark.parametrize("head", [2, 1000])
+def test_ranked_variants_of_long_cases(spark, monkeypatch, head):
+    """Long cases that are equal, differ late or not at all from short ones rank as whole variants do."""
+    monkeypatch.setattr(discovery, "HEAD", head)
+    t = dt.datetime(2024, 1, 1)
+    long = ["A", None, "B", "C"] * 8
+    cases = {  # made-up cases of two logs
+        "L1": [long, long, long[:-1] + ["D"], long[:-1] + [None], ["A", "B"], ["A", "B"], ["A", "B"], ["A", None], ["B"]],
+        "L2": [long[:-1] + ["D"], long, long[:3], long[:2], ["Z"]],
+    }
+    rows = [
+        (log, f"case {i}", 100 * i + j, label, t + dt.timedelta(minutes=j), None)
+        for log, own in cases.items() for i, labels in enumerate(own) for j, label in enumerate(labels)
+    ]
+    ev = spark.createDataFrame(
+        rows, "log_id string, case_id string, event_seq long, event string, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    tiny = SequenceOptions(chunk_rows=20, oversplit=4, sample_hits=20)
+    assert hot_cases(ev, tiny).count() == 6
+    for k in (1, 2, 3, 5):
+        for plain, found in zip(ranked_variants(ev, k), ranked_variants(ev, k, options=tiny)):
+            _same(plain, found)

@@ -35,7 +35,7 @@ def ingest_logs(spark: SparkSession, tables_dir: str, root: str | None = None) -
     uploads = read_uploads(spark, tables_dir)
     store.ingest(uploads, read_log_rows(spark, tables_dir))
     store.drop(uploads.where(F.col("removed_at").isNotNull()))
-    return store.events()
+    return store.events().drop("extra")
 
 
 def log_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def load_stored_log(spark: SparkSession, tables_dir: str, log_id: str | None = N
     if log_id is None:
         named = live_uploads(read_uploads(spark, tables_dir)).where(F.col("file_name") == DEFAULT_LOG_FILE)
         log_id = named.agg(F.min("log_id")).first()[0]
-    return open_store(spark, tables_dir, root).load(log_id)
+    return open_store(spark, tables_dir, root).load(log_id).drop("extra")
 
 
 # Expected-result SQL (DuckDB) for the jobs above, as tests of them.

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.prepare import prepare_log
 from flowlens.plans import store as jobs
+from flowlens.sources.csv_upload import (
+    DEFAULT_LOG_ID_PATTERN, assemble_lines, csv_rows, file_headers, lines_as_log_rows, read_log_csv, uploads_from_files,
+)
 from flowlens.sources.store import STORED_COLUMNS, LogStore
 from flowlens.sources.tables import LOG_ROWS_SCHEMA, UPLOADS_SCHEMA, read_log_rows, read_uploads
 from flowlens.session import checkpoint_dir
@@ -38,7 +41,7 @@ def test_unfinished_run_is_ignored_and_redone(spark, sf0001):
     store = _store(spark)
     # A run that wrote events but stopped before its manifest entries.
     ev = prepare_log(uploads, rows).withColumn("cost", F.lit(None).cast("string")) \
-        .withColumn("note", F.lit(None).cast("string"))
+        .withColumn("note", F.lit(None).cast("string")).withColumn("extra", F.lit(None).cast("map<string,string>"))
     ev.select(*STORED_COLUMNS).write.partitionBy("log_id").parquet(f"{store.root}/events/run=stopped")
     assert store.events().count() == 0
     store.ingest(uploads, rows)
@@ -57,6 +60,8 @@ def test_drop_removes_logs_from_every_view(spark, sf0001):
     store.drop(removed)
     assert store.load(gone[0]).count() == 0
     assert store.manifest().where(F.col("log_id").isin(gone)).count() == 0
+    files = store.events().inputFiles() + spark.read.parquet(f"{store.folder()}/events").inputFiles()
+    assert store.folder() != store.root and files and not any(x in path for x in gone for path in files)
     kept = {r.log_id for r in store.stored_counts().collect()}
     assert not kept & set(gone)
     assert store.load("ffffffffffffffffffffffff").count() == 0
@@ -87,3 +92,19 @@ def test_manifest_and_store_follow_the_uploads(spark):
     assert {r.log_id for r in jobs.ingest_logs(spark, after, root).collect()} == {"a"}
     assert [tuple(r) for r in jobs.drop_log(spark, after, root).collect()] == [("a", 2)]
     assert jobs.load_stored_log(spark, after, "b", root).count() == 0
+
+
+def test_extra_columns_reach_the_case_trace(spark):
+    """A column that no report uses stays with its lines from the CSV file to the trace of a case."""
+    folder = tempfile.mkdtemp(prefix="run-csv-", dir="/tmp")
+    with open(f"{folder}/one.csv", "w") as file:  # a made-up log; RESOURCE is named twice
+        file.write("CASE ID,EVENT,START TIME,RESOURCE,RESOURCE,Größe\n")
+        file.write('a,Intake,2024-01-02 08:00:00,"desk ""3"", north",x,5\na,Check,2024-01-01 08:00:00,,x,N/A\nb,Intake,,y,,\n')
+    rows = csv_rows(spark, folder)
+    headers = file_headers(rows)
+    store = _store(spark)
+    store.ingest(uploads_from_files(headers), lines_as_log_rows(assemble_lines(rows, headers, DEFAULT_LOG_ID_PATTERN)))
+    trace = store.trace("one", "a").orderBy("position").collect()
+    assert [(r.position, r.event, r.extra) for r in trace] == [
+        (1, "Check", {}), (2, "Intake", {"RESOURCE": 'desk "3", north', "Größe": "5"})]
+    assert read_log_csv(spark, folder, keep_extra=True).where("extra['RESOURCE'] = 'y'").count() == 1

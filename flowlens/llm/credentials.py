@@ -17,9 +17,11 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 HEX = re.compile("[0-9a-f]{16,}")
-#: What may be a credential of another kind: a long run with a digit and a letter.
+#: What may be a credential of another kind: a long run with a digit and a letter.  It may follow a name and ``=``,
+#: have parts joined by dots, or stand before ``@`` in a URL; a URL's host and path follow ``/`` and are none.
 CANDIDATE = re.compile(
-    r"(?<![\w+/.=@-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?!\w|[.@]\w)"
+    r"(?<![\w+/.-])(?=[A-Za-z+/_.-]*[0-9])(?=[0-9+/_.-]*[A-Za-z])"
+    r"[A-Za-z0-9](?:[A-Za-z0-9+/_-]|\.(?=[A-Za-z0-9_-])){15,}+={0,2}(?!\w)"
 )
 SPANS = "array<struct<kind string, start int, end int, value string>>"
 
@@ -146,10 +148,13 @@ def spans(text: str, formats: Formats | None) -> list[dict]:
     """All spans of one text, ordered by start and kind; patterns' spans always stay."""
     found = pattern_spans(text)
     if formats is not None and formats.known:
-        added = [
-            (m.start(), 3, m.end(), m[0]) for m in CANDIDATE.finditer(text)
-            if not any(s < m.end() and m.start() < e for s, _, e, _ in found) and formats.accepts(m[0])
-        ]
+        added, i, covered = [], 0, 0  # both lists ascend, so the patterns' spans are passed once
+        for m in CANDIDATE.finditer(text):
+            while i < len(found) and found[i][0] < m.end():
+                covered = max(covered, found[i][2])
+                i += 1
+            if covered <= m.start() and formats.accepts(m[0]):
+                added.append((m.start(), 3, m.end(), m[0]))
         found = sorted(found + added)
     return [{"kind": KINDS[k], "start": s, "end": e, "value": v} for s, k, e, v in found]
 
@@ -188,7 +193,7 @@ def find_credentials(docs: DataFrame, formats: Formats | None = None) -> DataFra
 
     ``spans`` holds the matches of the fixed patterns and those runs that an
     inferred automaton finds as likely as the labelled credentials.  A null or
-    empty text has none.  Repeated rows give repeated results; other columns are
+    empty text has none, and time grows with a text's length.  Repeated rows give repeated results; other columns are
     ignored.  Without ``formats`` they are learned from ``docs``.
     """
     formats = formats or learn_formats(docs)

@@ -30,14 +30,17 @@ def canonical_url(url: Column) -> Column:
     return F.concat(page, F.when(lasting != "", F.concat(F.lit("?"), lasting)).otherwise(""))
 
 
-def lookups(url: Column) -> Column:
-    """All entries that would list ``url``: itself, and ``host/path/*`` for each suffix of host and prefix of path."""
+def lookups(url: Column, most_labels: int, most_steps: int) -> Column:
+    """All entries that may list ``url``: itself, and ``host/path/*`` for suffixes of host and prefixes of path.
+
+    No rule has a host of more than ``most_labels`` labels or a path of more than ``most_steps`` steps.
+    """
     labels, steps = F.split(host_of(url), r"\."), F.split(path_of(url), "/")
     hosts = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - most_labels + 1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
     paths = F.when(F.size(steps) < 2, F.array().cast("array<string>")).otherwise(F.transform(
-        F.sequence(F.lit(1), F.size(steps) - 1), lambda i: F.concat(F.array_join(F.slice(steps, 1, i), "/"), F.lit("/*"))
+        F.sequence(F.lit(1), F.least(F.size(steps) - 1, F.lit(most_steps))), lambda i: F.concat(F.array_join(F.slice(steps, 1, i), "/"), F.lit("/*"))
     ))
     rules = F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
     return F.when(host_of(url) == "", F.array().cast("array<string>")).otherwise(
@@ -72,12 +75,16 @@ def judge_urls(pages: DataFrame, listed: DataFrame, blocks: int = 1 << 16) -> Da
     A filter of ``blocks`` blocks of 64 bytes (4 MB by default, whatever the size
     of the list) is broadcast and drops nearly all lookups that aren't listed; the
     rest meet the list in an exact join, so no false positive remains.  A list too
-    long for the filter only makes that join larger.  A null url, or one without
+    long for the filter only makes that join larger.  Of a long url, no more
+    parts are looked up than the deepest rule has.  A null url, or one without
     a host, fits nothing.  Repeated rows are judged alike; other columns are ignored.
     """
     listed = listed.where("entry IS NOT NULL").groupBy("entry").agg(F.max("verdict").alias("verdict"))
+    host = F.substring_index("entry", "/", 1)
+    labels, steps = listed.where(F.col("entry").endswith("/*")).agg(
+        F.max(F.size(F.split(host, r"\."))), F.max(F.size(F.split("entry", "/")) - 1)).first()
     rows = pages.select("page_id", "url")
-    asked = rows.distinct().select("page_id", "url", F.explode(lookups(F.col("url"))).alias("entry"))
+    asked = rows.distinct().select("page_id", "url", F.explode(lookups(F.col("url"), labels or 1, steps or 1)).alias("entry"))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("entry"), F.lit(blocks)))
     possible = asked.join(F.broadcast(bloom_blocks(listed, blocks)), "block")
     for i, bit in enumerate(bits(F.col("entry"))):

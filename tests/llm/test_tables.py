@@ -189,8 +189,12 @@ def test_url_rules(spark):
     }
     pages = spark.createDataFrame([(i % 3, u, "c") for i, u in enumerate(cases)], "page_id int, url string, verdict string")
     listed = spark.createDataFrame(entries + entries[:1] + [(None, "block")], "entry string, verdict string")
-    found = judge_urls(pages.union(pages), listed, blocks=64).collect()
-    assert len(found) == 2 * len(cases) and {r.url: (r.entry, r.verdict) for r in found} == cases
+    filler = spark.range(2000).select(F.concat(F.lit("filler.org/"), "id").alias("entry"), F.lit("block").alias("verdict"))
+    for entries, blocks in ((listed, 64), (listed.union(filler), 1)):  # 2,000 entries fill one block: every lookup passes it
+        found = judge_urls(pages.union(pages), entries, blocks=blocks).collect()
+        assert len(found) == 2 * len(cases) and {r.url: (r.entry, r.verdict) for r in found} == cases
+    long = spark.createDataFrame([(1, "http://a.net/" + "b/" * 50000), (2, "http://" + "a." * 50000 + "net/x")], "page_id int, url string")
+    assert [r.entry for r in judge_urls(long, listed).collect()] == ["net/*"] * 2
     assert judge_urls(pages.limit(0), listed).count() == 0
     assert {r.verdict for r in judge_urls(pages, listed.limit(0)).collect()} == {"allow"}
     one = spark.createDataFrame([("http://www.A.b/C/?ref=x#y",)], "u string").select(canonical_url(F.col("u"))).first()[0]

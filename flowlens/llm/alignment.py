@@ -38,7 +38,7 @@ class Aligner(dict):
     once and their results joined.
     """
 
-    def __init__(self, byte_path: str, piece_path: str, most: int = 500_000):
+    def __init__(self, byte_path: str, piece_path: str, most: int = 350_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         import sentencepiece
         from tokenizers import Tokenizer

@@ -61,12 +61,13 @@ class Ids(dict):
         self.letters = letter_table(self.tokenizer) | {ord(" "): "Ġ"}  # how byte-level tokenizers write a space
 
     def __missing__(self, piece: str) -> bytes:
-        # no token reaches from other characters into white space, and a line's end and the next one's start seldom meet again
-        lines = _LINES(piece) if "\n" in piece[1:] else [piece]
-        if len(lines) > 1:
-            return b"".join(map(self.__getitem__, lines))
+        line = piece.find("\n", 1)
         if ends_in_mark(piece):
             ids = self[piece[:-1]] + self[piece[-1]]
+        elif line > 0 and not piece[line - 1].isspace():  # no token reaches from other characters into white space
+            if piece.find("\n", line + 1) < 0:
+                return self[piece[:line]] + self[piece[line:]]  # a line's end and the next one's start seldom meet again
+            return b"".join(map(self.__getitem__, _LINES(piece)))
         elif piece[0] == "\n" and is_word(piece[1:]):
             ids = self["\n"] + self[piece[1:]]
         elif is_word(piece[piece[0] == " " :]):

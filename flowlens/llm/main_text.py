@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -43,11 +44,13 @@ ENDS = {
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"}),
 }
-TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
-    re.S,
-)
+#: A comment or declaration, or the start of a tag up to its name.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)", re.S)
+QUOTE = re.compile(r"=\s*([\"'])|>")
+#: Elements nested deeper than this become siblings, as in browsers.
+DEEPEST = 512
+#: Holders above a paragraph that get points from it.
+LEVELS = 24
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile("[a-z]+")
 #: Class names that tell what a page has or lacks.
@@ -57,11 +60,16 @@ ABOUT = re.compile(r"(?<![\w-])(?:no|has|with|without)[-_][\w-]+")
 class Node:
     """An element with its own text runs and child elements in page order."""
 
-    __slots__ = ("tag", "up", "parts", "dropped", "named", "titled", "score", "chars", "linked", "plain")
+    __slots__ = (
+        "tag", "up", "parts", "dropped", "named", "titled", "score", "chars", "linked", "plain", "depth", "block", "article"
+    )
 
     def __init__(self, tag: str, up: Node | None, dropped: bool = False, named: frozenset[str] = frozenset()):
         self.tag, self.up, self.dropped, self.named = tag, up, dropped, named
         self.titled = tag == "h1"
+        self.depth = up.depth + 1 if up is not None else 0
+        self.block = self if up is None or tag in BLOCKS else up.block  # the nearest block, itself included
+        self.article = up is not None and (up.article or tag in ("article", "main"))
         self.parts: list[str | Node] = []
         self.score = 0.0
         self.chars = self.linked = self.plain = 0
@@ -70,15 +78,12 @@ class Node:
 def is_dropped(tag: str, attributes: str, up: Node) -> bool:
     if tag in DROPPED:
         return True
-    if tag == "header":  # an article's own header holds its headline
-        while up is not None and up.tag not in ("article", "main"):
-            up = up.up
-        if up is None:
-            return True
+    if tag == "header" and not up.article:  # an article's own header holds its headline
+        return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
     return bool(
-        re.search(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none", re.sub(r"[\w-]*-hidden", "", attributes))
+        re.search(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none", re.sub(r"(?<![\w-])[\w-]*-hidden", "", attributes))
     )
 
 
@@ -90,43 +95,70 @@ def furniture_words(tag: str, attributes: str) -> frozenset[str]:
     return FURNITURE.intersection(WORDS.findall(ABOUT.sub(" ", named)))
 
 
+def tag_end(html: str, start: int) -> int:
+    """The place of the ``>`` that ends a tag, or the page's end if there is none.
+
+    A quoted value may hold ``>``.  A quote that never closes, or closes in the
+    middle of a word, was left open: then the next ``>`` ends the tag.
+    """
+    while m := QUOTE.search(html, start):
+        if m[1] is None:
+            return m.start()
+        close = html.find(m[1], m.end())
+        if close < 0 or not (html[close + 1 : close + 2].isspace() or html[close + 1 : close + 2] in ("", "/", ">")):
+            close = html.find(">", m.end())
+            return len(html) if close < 0 else close
+        start = close + 1
+    return len(html)
+
+
 def parse(html: str) -> Node:
     """The tag tree; unclosed and stray tags are taken as browsers take them."""
     at = root = Node("", None)
     end, lower = 0, None
-    scan = TAG.search
-    while m := scan(html, end):
+    opened: Counter[str] = Counter()  # tags of the open elements
+
+    def close(x: Node) -> Node:
+        """End the open element ``x`` and all in it."""
+        inner = at
+        while inner is not x.up:
+            opened[inner.tag] -= 1
+            inner = inner.up
+        return inner
+
+    while m := MARKUP.search(html, end):
         if m.start() > end:
             at.parts.append(html[end : m.start()])
         end = m.end()
         if m[2] is None:
             continue
+        stop = tag_end(html, end)
+        attributes, end = html[end:stop], stop + 1
         tag = m[2].lower()
         if m[1]:
-            x = at
-            while x is not None and x.tag != tag:
-                x = x.up
-            if x is not None and x.up is not None:
-                at = x.up
+            if opened[tag]:
+                x = at
+                while x.tag != tag:
+                    x = x.up
+                at = close(x)
             continue
         if tag in VOID:
             at.parts.append(Node(tag, at))
             continue
-        if tag in BLOCKS:  # a block ends an open paragraph, and inline elements left open in it
-            x = at
-            while x.tag != "p" and x.tag not in BLOCKS and x.up is not None:
-                x = x.up
-            if x.tag == "p":
-                at = x.up
-        if tag in ENDS:
+        if tag in BLOCKS and at.block.tag == "p":  # a block ends an open paragraph, and inline elements left open in it
+            at = close(at.block)
+        if tag in ENDS and any(opened[x] for x in ENDS[tag][0]):
             same, holders = ENDS[tag]
             x, found = at, None
             while x is not None and x.tag not in holders:
                 found = x if x.tag in same else found
                 x = x.up
-            at = found.up if found is not None else at
-        node = Node(tag, at, is_dropped(tag, m[3], at), furniture_words(tag, m[3]))
+            at = close(found) if found is not None else at
+        if at.depth >= DEEPEST:
+            at = close(at)
+        node = Node(tag, at, is_dropped(tag, attributes, at), furniture_words(tag, attributes))
         at.parts.append(node)
+        opened[tag] += 1
         if tag in RAW:
             lower = lower or html.lower()
             stop = lower.find(f"</{tag}", end) if len(lower) == len(html) else html.find(f"</{tag}", end)
@@ -210,20 +242,18 @@ def score(root: Node) -> list[Node]:
             n = len(item.strip())
             node.chars += n
             node.linked += n if links else 0
-            holder = node
-            while holder.up is not None and holder.tag not in BLOCKS:
-                holder = holder.up
+            holder = node.block
             if n and not links:
                 # 1 for each 100 characters, 1 for each comma; half to the next holder, then a third ...
                 points = n / 100 + sum(map(item.count, ",،、，"))
                 if holder.tag in PARAGRAPHS or holder.tag in HEADINGS:
                     holder = holder.up
-                share = 1
-                while holder is not None:
+                for share in range(1, LEVELS + 1):
+                    if holder is None:
+                        break
                     if not holder.score:
                         found.append(holder)
                     holder.score += points / share
-                    share += 1
                     holder = holder.up
         else:
             links -= node.tag == "a"
@@ -299,7 +329,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     scripts, adverts, notices and reader comments are cut out first; an element only
     named like one stays if it holds the article.  Blocks are joined by line
     breaks.  A null or empty page, or one without text, gives an empty text.
-    Repeated rows give repeated results; other columns are ignored.
+    Repeated rows give repeated results; other columns are ignored.  The work grows
+    in line with a page's length, whatever its tags; a tag left open at a quote ends at
+    the next ``>``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

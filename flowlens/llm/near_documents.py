@@ -20,7 +20,8 @@ SIMILAR = 75
 BANDS, ROWS = 28, 4
 #: Register scale: minima are spaced by powers of BASE, at rate RATE, and cut off at LAST.
 BASE, RATE, LAST = 1.001, 20.0, 65535
-CHUNK = 512
+#: Members of a bucket are compared in chunks of about so many documents and so many shingles, if less.
+CHUNK, CHUNK_SHINGLES = 512, 1 << 21
 
 _random = np.random.default_rng(20240607)
 FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -132,21 +133,10 @@ def candidate_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
-def packed(shingles: np.ndarray) -> bytes:
-    """5 bytes of each hash: enough to tell the shingles of two documents apart."""
-    return shingles.astype("<u8").view("u1").reshape(-1, 8)[:, :5].tobytes()
-
-
-def unpacked(shingles: bytes) -> np.ndarray:
-    out = np.zeros((len(shingles) // 5, 8), "u1")
-    out[:, :5] = np.frombuffer(shingles, "u1").reshape(-1, 5)
-    return out.view("<u8").ravel()
-
-
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [(x.as_py() or "").encode() for x in batch.column(1)]
-        sets = [packed(x) for part in even_batches(list(map(len, texts)), 1 << 20) for x in shingle_sets(texts[part])]
+        sets = [x.astype("<u8").tobytes() for part in even_batches(list(map(len, texts)), 1 << 20) for x in shingle_sets(texts[part])]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
@@ -154,7 +144,7 @@ def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near = []
         for x, y in zip(batch.column("x"), batch.column("y")):
-            x, y = unpacked(x.as_py()), unpacked(y.as_py())
+            x, y = np.frombuffer(x.as_py(), "<u8"), np.frombuffer(y.as_py(), "<u8")
             common = len(np.intersect1d(x, y, assume_unique=True))
             near.append(100 * common >= SIMILAR * (len(x) + len(y) - common))
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
@@ -163,7 +153,7 @@ def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def links_in_bucket(rows: pa.Table) -> pa.Table:
     """Links enough to connect what is linked within one chunk, or between two chunks, of a bucket."""
     ids = rows.column("id").to_pylist()
-    sets = [unpacked(x) for x in rows.column("shingles").to_pylist()]
+    sets = [np.frombuffer(x, "<u8") for x in rows.column("shingles").to_pylist()]
     sizes = np.array(list(map(len, sets)))
     _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -193,7 +183,7 @@ def link_near_documents(docs: DataFrame) -> DataFrame:
        is paired with the bucket's smallest; pairs that the registers' joint
        likelihood allows are confirmed on the full sets.
     3. Buckets whose other members are still in different components have all
-       their members compared, in chunks of 512 by 512 that bound a task's memory.
+       their members compared, in chunks by documents and shingles that bound a task's memory.
 
     A document without words (null or empty text) has ``n_shingles`` 0 and is
     linked with nothing.  Rows that repeat a ``doc_id`` are one document with
@@ -209,9 +199,11 @@ def link_near_documents(docs: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda i: F.xxhash64(i, F.substring("registers", i * 2 * ROWS + 1, F.lit(2 * ROWS))),
     ))
-    bands = classes.where("id IS NOT NULL").select(band.alias("band"), "id")
-    buckets = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    shared = bands.join(buckets, "band").checkpoint()
+    bands = classes.where("id IS NOT NULL").select(band.alias("band"), "id", "n")
+    buckets = bands.groupBy("band").agg(
+        F.min("id").alias("first"), F.count("*").alias("size"), F.sum("n").alias("shingles")
+    ).where("size > 1")
+    shared = bands.drop("n").join(buckets, "band").checkpoint()
 
     known = classes.select("id", "n", "registers")
     pairs = shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
@@ -232,7 +224,7 @@ def link_near_documents(docs: DataFrame) -> DataFrame:
     unsettled = members.where("id <> first").groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high")
     ).where("low <> high").select("band")
-    chunks = F.ceil(F.col("size") / CHUNK).cast("int")
+    chunks = F.ceil(F.greatest(F.col("size") / CHUNK, F.col("shingles") / CHUNK_SHINGLES)).cast("int")
     chunk = F.pmod(F.hash("id"), chunks)
     rest = members.join(unsettled, "band").select(
         "band", "id", chunk.alias("i"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("j")

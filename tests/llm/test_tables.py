@@ -9,10 +9,12 @@ from math import comb
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from flowlens.llm.components import connected_components
 from flowlens.llm.mixing import mix_sources, mixed_documents
+from flowlens.llm import near_documents
 from flowlens.llm.near_documents import link_near_documents
 from flowlens.llm.near_vectors import link_near_vectors
 from flowlens.llm.quality_rules import add_signals, binomial_tail, judge_quality
@@ -50,7 +52,9 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_documents_equal_brute_force(spark):
+@pytest.mark.parametrize("chunk", [near_documents.CHUNK_SHINGLES, 500])
+def test_near_documents_equal_brute_force(spark, monkeypatch, chunk):
+    monkeypatch.setattr(near_documents, "CHUNK_SHINGLES", chunk)  # buckets of more shingles are compared in chunks
     rng = random.Random(3)
     texts = [None, "", " \n", "one two", "One  TWO", "one two three", "a b c d e", "a b c d e"]
     for _ in range(12):  # families of edited copies, so that some links only hold through others

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.timestamps import US_PER_MIN, US_PER_SEC, micros_between
+from flowlens.operators.cases import case_spans
 from flowlens.operators.quantiles import value_summary
 from flowlens.operators.sequence import (
     CASE_KEYS, DEFAULT_OPTIONS, SequenceOptions, case_sequence, chunked_variants, hot_cases, order_key,
     small_case_variants, with_chunks,
 )
-from flowlens.operators.stats import exact_sum, scaled_mean
+from flowlens.operators.stats import exact_sum, scaled, scaled_mean
 
 EDGE_KEYS = ["log_id", "source", "target"]
 
@@ -288,3 +289,27 @@ def transition_matrix(edges: DataFrame) -> DataFrame:
     pairs = labels.join(labels.withColumnRenamed("source", "target"), "log_id")
     return pairs.join(edges, EDGE_KEYS, "left").select(
         *EDGE_KEYS, F.coalesce("frequency", F.lit(0)).alias("frequency"))
+
+
+def longest_cases(events: DataFrame, k: int = 10, options: SequenceOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """For the ``k`` longest cases of each log, the minutes worked on and waited after each label.
+
+    Cases rank by span, ties by case id; those without a span do not rank.  Only events of
+    the ranked cases are put in order.
+    """
+    by_span = Window.partitionBy("log_id").orderBy(F.desc("span_min"), "case_id")
+    spans = case_spans(events).where(F.col("span_min").isNotNull())
+    top = spans.select(*CASE_KEYS, "span_min", F.row_number().over(by_span).alias("rank")).where(F.col("rank") <= k)
+    chosen = events.join(top, CASE_KEYS, "left_semi")
+
+    def minutes(col: str):
+        return F.coalesce(scaled(exact_sum(col), US_PER_MIN), F.lit(0.0))
+
+    work = chosen.where(F.col("event").isNotNull()).groupBy(*CASE_KEYS, "event").agg(
+        F.count(F.lit(1)).alias("n_events"), minutes("duration_us").alias("work_min"))
+    waits = transitions(chosen, options=options).groupBy(*CASE_KEYS, F.col("source").alias("event")).agg(
+        minutes("wait_us").alias("wait_min"))
+    found = work.join(waits, [*CASE_KEYS, "event"], "left").join(top, CASE_KEYS)
+    return found.select(
+        "log_id", "rank", "case_id", "event", "span_min", "n_events", "work_min",
+        F.coalesce("wait_min", F.lit(0.0)).alias("wait_min"))

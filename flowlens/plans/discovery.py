@@ -397,3 +397,29 @@ def rework_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def activity_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source by target frequencies of each log, zeros included, for heat maps."""
     return D.transition_matrix(D.dfg(_trans(spark, tables_dir)))
+
+
+def longest_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the time of the ten longest cases of every log went: work and waiting by activity."""
+    return D.longest_cases(events(spark, tables_dir), options=sequence_options(spark, tables_dir))
+
+
+LONGEST_CASES_SQL = SEQUENCE_SQL + """,
+spans AS (
+  SELECT log_id, case_id, (epoch_us(max(end_ts)) - epoch_us(min(start_ts))) / 60000000.0::DOUBLE AS span_min
+  FROM events GROUP BY ALL
+),
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY span_min DESC, case_id) AS rank
+  FROM spans WHERE span_min IS NOT NULL QUALIFY rank <= 10
+),
+work AS (
+  SELECT log_id, case_id, event, count(*) AS n_events, coalesce(sum(duration_us), 0) / 60000000.0::DOUBLE AS work_min
+  FROM events WHERE event IS NOT NULL GROUP BY ALL
+),
+waits AS (
+  SELECT log_id, case_id, source AS event, coalesce(sum(wait_us), 0) / 60000000.0::DOUBLE AS wait_min
+  FROM trans GROUP BY ALL
+)
+SELECT log_id, rank, case_id, event, span_min, n_events, work_min, coalesce(wait_min, 0) AS wait_min
+FROM top JOIN work USING (log_id, case_id) LEFT JOIN waits USING (log_id, case_id, event)"""

@@ -8,6 +8,8 @@ below it expose each step on its own, one row per raw line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,21 +54,21 @@ def resolved_labels(lines: DataFrame) -> tuple:
     return event, activity
 
 
-def parsed_times(lines: DataFrame, default_end: bool = True) -> tuple:
+def parsed_times(lines: DataFrame, default_end: bool = True, time_formats: Sequence[str] = ()) -> tuple:
     """``(start_ts, end_ts)``; a log without an END TIME column ends where it starts."""
-    start = parse_event_time(F.col("start_time"))
-    end = parse_event_time(F.col("end_time"))
+    start = parse_event_time(F.col("start_time"), time_formats)
+    end = parse_event_time(F.col("end_time"), time_formats)
     if default_end:
         end = F.when(F.col("has_end"), end).otherwise(start)
     return start, end
 
 
 def events_with_flags(uploads: DataFrame, log_rows: DataFrame, extra: list[str] | None = None,
-                      live_only: bool = True) -> DataFrame:
+                      live_only: bool = True, time_formats: Sequence[str] = ()) -> DataFrame:
     """Prepared events plus the per-log header flags (and any ``extra`` raw columns)."""
     lines = live_lines(uploads, log_rows, live_only)
     event, activity = resolved_labels(lines)
-    start, end = parsed_times(lines)
+    start, end = parsed_times(lines, time_formats=time_formats)
     base = lines.select(
         "log_id",
         strip_blank_or_null(F.col("case_ref")).alias("case_id"),
@@ -85,13 +87,14 @@ def events_with_flags(uploads: DataFrame, log_rows: DataFrame, extra: list[str]
     )
 
 
-def prepare_log(uploads: DataFrame, log_rows: DataFrame) -> DataFrame:
+def prepare_log(uploads: DataFrame, log_rows: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Typed, normalised events of every live log; one row per kept line.
 
     Lines whose stripped case id is null or empty are dropped.  ``event_seq``
     is the line number; with the start time it fixes the order of a case.
+    ``time_formats`` names further layouts of times, such as ``dd.MM.yyyy HH:mm``.
     """
-    return events_with_flags(uploads, log_rows).select(*EVENT_COLUMNS)
+    return events_with_flags(uploads, log_rows, time_formats=time_formats).select(*EVENT_COLUMNS)
 
 
 def parse_timestamps(uploads: DataFrame, log_rows: DataFrame, strict: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ not store anything twice.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,11 @@ from flowlens.sources.store import LogStore
 
 def stream_uploads(spark: SparkSession, upload_dir: str, store_root: str, checkpoint_location: str,
                    log_id_pattern: str = DEFAULT_LOG_ID_PATTERN, available_now: bool = False,
-                   max_files_per_trigger: int = 100) -> StreamingQuery:
+                   max_files_per_trigger: int = 100, rename: Mapping[str, str] | None = None) -> StreamingQuery:
     """Start ingesting CSV uploads from ``upload_dir`` into the store at ``store_root``.
 
     With ``available_now=True`` the query processes the files present and stops.
+    ``rename`` maps column names of the files to the known ones.
     """
     # Only the names are streamed; each micro-batch reads its files at the width of their own headers.
     schema = "path string, modificationTime timestamp, length long, content binary"
@@ -40,7 +42,7 @@ def stream_uploads(spark: SparkSession, upload_dir: str, store_root: str, checkp
             return
         # Row ids are derived from file positions, so a recomputed block gets the same ids.
         rows = csv_rows(batch.sparkSession, paths).persist()
-        headers = file_headers(rows)
+        headers = file_headers(rows, rename)
         lines = assemble_lines(rows, headers, log_id_pattern)
         store.ingest(uploads_from_files(headers, log_id_pattern), lines_as_log_rows(lines))
         rows.unpersist()

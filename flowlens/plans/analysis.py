@@ -10,6 +10,7 @@ from flowlens.operators import cases as C
 from flowlens.operators import discovery as D
 from flowlens.operators import distributions as X
 from flowlens.operators import events as E
+from flowlens.operators.workload import team_workload as workload_of_teams
 from flowlens.plans.common import PREPARED_EVENTS_SQL, events, flagged_events, mean_sql, sequence_options
 
 # Case filter defaults of the case explorer.
@@ -445,3 +446,36 @@ cal AS (
   FROM (SELECT log_id, min(day) AS d0, max(day) AS d1 FROM counts GROUP BY log_id))
 SELECT c.log_id, c.day, coalesce(n, 0) AS n FROM cal c LEFT JOIN counts USING (log_id, day)"""
 
+
+
+def team_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How busy each team is: work, time with any work running, and the most events at once."""
+    return workload_of_teams(events(spark, tables_dir))
+
+
+TEAM_WORKLOAD_SQL = PREPARED_EVENTS_SQL + """,
+running AS (SELECT * FROM events WHERE team IS NOT NULL AND duration_us > 0),
+instants AS (
+  SELECT log_id, team, moment, sum(change) AS change FROM (
+    SELECT log_id, team, start_ts AS moment, 1 AS change FROM running
+    UNION ALL SELECT log_id, team, end_ts, -1 FROM running) GROUP BY ALL
+),
+counted AS (
+  SELECT log_id, team, moment, sum(change) OVER w AS parallel, epoch_us(lead(moment) OVER w) - epoch_us(moment) AS lasts
+  FROM instants WINDOW w AS (PARTITION BY log_id, team ORDER BY moment)
+),
+busy AS (
+  SELECT log_id, team, sum(lasts) FILTER (parallel > 0) / 60000000.0::DOUBLE AS busy_min,
+         max(parallel) AS max_parallel
+  FROM counted GROUP BY ALL
+),
+peaks AS (
+  SELECT log_id, team, min(moment) AS peak_start FROM counted JOIN busy USING (log_id, team)
+  WHERE parallel = max_parallel GROUP BY ALL
+),
+work AS (
+  SELECT log_id, team, count(*) AS n_events, sum(duration_us) / 60000000.0::DOUBLE AS work_min
+  FROM running GROUP BY ALL
+)
+SELECT log_id, team, n_events, work_min, busy_min, max_parallel, peak_start
+FROM work JOIN busy USING (log_id, team) JOIN peaks USING (log_id, team)"""

@@ -11,6 +11,7 @@ CASES = {
     "longest_cases": (discovery.longest_cases, discovery.LONGEST_CASES_SQL),
     "log_quality_report": (monitoring.log_quality_report, monitoring.LOG_QUALITY_REPORT_SQL),
     "live_case_status": (monitoring.live_case_status, monitoring.LIVE_CASE_STATUS_SQL),
+    "team_workload": (analysis.team_workload, analysis.TEAM_WORKLOAD_SQL),
     "prepare_log": (logs.prepare_log, logs.PREPARE_LOG_SQL),
     "parse_timestamps": (logs.parse_timestamps, logs.PARSE_TIMESTAMPS_SQL),
     "default_end_time": (logs.default_end_time, logs.DEFAULT_END_TIME_SQL),

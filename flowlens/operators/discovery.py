@@ -15,7 +15,7 @@ from flowlens.functions.timestamps import US_PER_MIN, US_PER_SEC, micros_between
 from flowlens.operators.cases import case_spans
 from flowlens.operators.quantiles import value_summary
 from flowlens.operators.sequence import (
-    CASE_KEYS, DEFAULT_OPTIONS, SequenceOptions, case_sequence, chunked_variants, hot_cases, order_key,
+    CASE_KEYS, DEFAULT_OPTIONS, SequenceOptions, by_case, case_sequence, chunked_variants, hot_cases, order_key,
     small_case_variants, with_chunks,
 )
 from flowlens.operators.stats import exact_sum, scaled, scaled_mean
@@ -182,8 +182,9 @@ def ranked_variants(
         variants = small_case_variants(events, label_col)
         top = top_variants(variants, k)
         return top, top_variant_cases(variants, top)
-    long = events.join(hot.select(*CASE_KEYS), CASE_KEYS, "left_semi")
-    small = small_case_variants(events.join(hot.select(*CASE_KEYS), CASE_KEYS, "left_anti"), label_col)
+    hot_keys = by_case(hot.select(*CASE_KEYS), options)
+    long = events.join(hot_keys, CASE_KEYS, "left_semi")
+    small = small_case_variants(events.join(hot_keys, CASE_KEYS, "left_anti"), label_col)
     prints = [F.sum(F.xxhash64(F.lit(x), "position", label_col, F.isnull(label_col)).cast("decimal(20,0)")) for x in (1, 2)]
     head = F.collect_list(F.when(F.col("position") <= HEAD, F.struct("position", F.col(label_col).alias("label"))))
     traced = case_sequence(long, label_col, options=options).groupBy(*CASE_KEYS).agg(
@@ -196,7 +197,7 @@ def ranked_variants(
     order = Window.partitionBy("log_id").orderBy(F.col("n_cases").desc(), F.slice("variant", 1, HEAD))
     rivals = kept.unionByName(kinds).withColumn("r", F.rank().over(order)).where(F.col("r") <= k).drop("r").checkpoint()
     chosen = rivals.where("print IS NOT NULL").drop("variant")
-    parts = with_chunks(long.join(chosen.select(*CASE_KEYS), CASE_KEYS, "left_semi"), hot, options)
+    parts = with_chunks(long.join(by_case(chosen.select(*CASE_KEYS), options), CASE_KEYS, "left_semi"), hot, options)
     built = chunked_variants(parts, label_col).join(chosen, CASE_KEYS)
     final = Window.partitionBy("log_id").orderBy(F.col("n_cases").desc(), F.col("variant").asc())
     top = rivals.where("print IS NULL").unionByName(built).withColumn("rank", F.row_number().over(final))

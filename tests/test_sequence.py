@@ -101,3 +101,16 @@ def test_ranked_variants_of_long_cases(spark, monkeypatch, head):
     for k in (1, 2, 3, 5):
         for plain, found in zip(ranked_variants(ev, k), ranked_variants(ev, k, options=tiny)):
             _same(plain, found)
+
+
+def test_long_cases_are_not_gathered_by_a_join(spark):
+    """A join that shuffles by case would put a whole catch-all case into one task."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, cases = ranked_variants(_toy(spark), options=SequenceOptions(chunk_rows=5, oversplit=2, sample_hits=4))
+        plan = cases._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "LeftAnti" in plan
+    assert not [x for x in plan.splitlines() if "SortMergeJoin" in x and "LeftAnti" in x]

@@ -32,8 +32,8 @@ def current_rules(interventions: DataFrame) -> DataFrame:
     return interventions.withColumn("r", F.row_number().over(w)).where("r = 1").drop("r", "set_at")
 
 
-def _hms_us():
-    text = F.trim(F.col("amount"))
+def _hms_us(amount: str = "amount"):
+    text = F.trim(F.col(amount))
     h = F.regexp_extract(text, HMS_PATTERN, 1).try_cast("decimal(20,0)")
     m = F.regexp_extract(text, HMS_PATTERN, 2).try_cast("decimal(20,0)")
     s = F.regexp_extract(text, HMS_PATTERN, 3).try_cast("decimal(20,0)")
@@ -122,9 +122,8 @@ def scenario_case_totals_preaggregated(events: DataFrame, interventions: DataFra
     A rule changes every duration of its activity the same way (a factor, or
     a fixed value per event), so a case's scenario total only needs, per
     activity, the sum and the count of its durations.  Events are reduced to
-    one row per (case, activity) with map-side partial aggregation before the
-    scenarios are expanded, so the expansion costs cases x activities rows
-    instead of events.
+    one row per (case, activity) with map-side partial aggregation.  The few
+    scenarios are summed side by side, one column each, and become rows only once each case is one row.
     """
     per = events.groupBy(*CASE_KEYS, "activity").agg(
         F.sum(F.col("duration_us").cast(US)).alias("base_us"), F.count("duration_us").alias("n_dur"))
@@ -134,21 +133,30 @@ def scenario_case_totals_preaggregated(events: DataFrame, interventions: DataFra
         return per.limit(0).select(F.lit(None).cast("string").alias("scenario"), *CASE_KEYS,
                                    F.lit(0.0).alias("baseline_work_min"), F.lit(0.0).alias("scenario_work_min"),
                                    F.lit(0).cast(US).alias("b_us"), F.lit(0).cast(US).alias("s_us"))
-    per = per.withColumn("scenario", F.explode(F.array(*[F.lit(s) for s in scenarios])))
-    joined = per.join(F.broadcast(rules), ["scenario", "activity"], "left")
+    of = {s: F.max(F.when(F.col("scenario") == F.lit(s), F.struct("kind", "amount"))) for s in scenarios}
+    by_activity = rules.groupBy("activity").agg(*[rule.alias(f"rule_{i}") for i, rule in enumerate(of.values())])
+    joined = per.join(F.broadcast(by_activity), "activity", "left")
     base = F.col("base_us")
-    v = F.col("amount").try_cast("decimal(20,10)")
-    new_us = (
-        F.when(F.col("n_dur") == 0, F.lit(None).cast(US))
-        .when((F.col("kind") == "SPEEDUP") & v.isNotNull(), (base * (F.lit(1) - v)).cast(US))
-        .when((F.col("kind") == "SLOWDOWN") & v.isNotNull(), (base * (F.lit(1) + v)).cast(US))
-        .when((F.col("kind") == "DETERMINISTIC") & _hms_us().isNotNull(),
-              (_hms_us() * F.col("n_dur")).cast(US))
-        .otherwise(base.cast(US))
-    )
-    agg = joined.groupBy("scenario", *CASE_KEYS).agg(
-        F.coalesce(F.sum(base), F.lit(0).cast(US)).alias("b"),
-        F.coalesce(F.sum(new_us), F.lit(0).cast(US)).alias("s"))
+
+    def new_us(i: int):
+        kind, amount = F.col(f"rule_{i}.kind"), f"rule_{i}.amount"
+        v = F.col(amount).try_cast("decimal(20,10)")
+        return (
+            F.when(F.col("n_dur") == 0, F.lit(None).cast(US))
+            .when((kind == "SPEEDUP") & v.isNotNull(), (base * (F.lit(1) - v)).cast(US))
+            .when((kind == "SLOWDOWN") & v.isNotNull(), (base * (F.lit(1) + v)).cast(US))
+            .when((kind == "DETERMINISTIC") & _hms_us(amount).isNotNull(),
+                  (_hms_us(amount) * F.col("n_dur")).cast(US))
+            .otherwise(base.cast(US))
+        )
+
+    def total(us):
+        return F.coalesce(F.sum(us), F.lit(0).cast(US))
+
+    cases = joined.groupBy(*CASE_KEYS).agg(
+        total(base).alias("b"), *[total(new_us(i)).alias(f"s_{i}") for i in range(len(scenarios))])
+    each = [F.struct(F.lit(s).cast("string").alias("scenario"), F.col(f"s_{i}").alias("s")) for i, s in enumerate(scenarios)]
+    agg = cases.select(*CASE_KEYS, "b", F.explode(F.array(*each)).alias("x")).select("x.scenario", *CASE_KEYS, "b", "x.s")
     return agg.select("scenario", *CASE_KEYS,
                       (F.col("b").cast("double") / F.lit(US_PER_MIN)).alias("baseline_work_min"),
                       (F.col("s").cast("double") / F.lit(US_PER_MIN)).alias("scenario_work_min"),

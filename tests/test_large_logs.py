@@ -39,7 +39,7 @@ def test_logs_are_not_gathered_in_one_task(spark, sf0001, job, keys):
     assert "log_part" in plan
 
 
-@pytest.mark.parametrize("job", [analysis.duration_box_stats])
+@pytest.mark.parametrize("job", [analysis.duration_box_stats, analysis.analysis_chart_data])
 def test_charts_parse_the_lines_once(spark, sf0001, job):
     files = job(spark, sf0001).inputFiles()
     assert files and not [f for f in files if sf0001 in f]

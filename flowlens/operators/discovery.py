@@ -15,10 +15,11 @@ from flowlens.functions.timestamps import US_PER_MIN, US_PER_SEC, micros_between
 from flowlens.operators.cases import case_spans
 from flowlens.operators.quantiles import value_summary
 from flowlens.operators.sequence import (
-    CASE_KEYS, DEFAULT_OPTIONS, SequenceOptions, by_case, case_sequence, chunked_variants, hot_cases, order_key,
-    small_case_variants, with_chunks,
+    CASE_KEYS, DEFAULT_OPTIONS, SequenceOptions, by_case, case_sequence, chunked_variants, hot_cases, may_be_hot,
+    order_key, small_case_variants, with_chunks,
 )
 from flowlens.operators.stats import exact_sum, scaled, scaled_mean
+from flowlens.session import stored
 
 EDGE_KEYS = ["log_id", "source", "target"]
 
@@ -177,6 +178,9 @@ def ranked_variants(
     which merge from any parts of a case.  Only their first labels
     compete for a rank; of those that may reach one, a single case is built as an array.
     """
+    events = events.select(*CASE_KEYS, "event_seq", label_col, "start_ts")
+    if may_be_hot(options):  # telling long cases apart reads the events several times
+        events = stored(events, "variant-events")
     hot = hot_cases(events, options)
     if hot is None:
         variants = small_case_variants(events, label_col)
@@ -187,7 +191,8 @@ def ranked_variants(
     small = small_case_variants(events.join(hot_keys, CASE_KEYS, "left_anti"), label_col)
     prints = [F.sum(F.xxhash64(F.lit(x), "position", label_col, F.isnull(label_col)).cast("decimal(20,0)")) for x in (1, 2)]
     head = F.collect_list(F.when(F.col("position") <= HEAD, F.struct("position", F.col(label_col).alias("label"))))
-    traced = case_sequence(long, label_col, options=options).groupBy(*CASE_KEYS).agg(
+    ordered = case_sequence(long.withColumn("end_ts", F.col("start_ts")), label_col, options=options)  # ends have no part in variants
+    traced = ordered.groupBy(*CASE_KEYS).agg(
         F.struct(F.count(F.lit(1)), *prints).cast("string").alias("print"),
         F.transform(F.sort_array(head), lambda x: x["label"]).alias("variant")).checkpoint()
     kinds = traced.groupBy("log_id", "print").agg(

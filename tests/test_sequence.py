@@ -114,3 +114,10 @@ def test_long_cases_are_not_gathered_by_a_join(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "LeftAnti" in plan
     assert not [x for x in plan.splitlines() if "SortMergeJoin" in x and "LeftAnti" in x]
+
+
+def test_long_cases_are_told_apart_from_stored_events(spark):
+    """Events come from parsed text, which each of the many reads would parse again."""
+    parsed = _toy(spark).withColumn("event", F.when(F.col("event").rlike("^[^#]*$"), F.col("event")))
+    for found in ranked_variants(parsed, options=SequenceOptions(chunk_rows=5, oversplit=2, sample_hits=4)):
+        assert "RLIKE" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -121,3 +121,10 @@ def test_long_cases_are_told_apart_from_stored_events(spark):
     parsed = _toy(spark).withColumn("event", F.when(F.col("event").rlike("^[^#]*$"), F.col("event")))
     for found in ranked_variants(parsed, options=SequenceOptions(chunk_rows=5, oversplit=2, sample_hits=4)):
         assert "RLIKE" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_events_are_shuffled_once_beside_long_cases(spark):
+    """Only chunks of long cases need sums beside the window; summing up every case would shuffle all events again."""
+    tiny = SequenceOptions(chunk_rows=5, oversplit=2, sample_hits=4)
+    plan = case_sequence(_toy(spark), running_sum="duration_us", options=tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
